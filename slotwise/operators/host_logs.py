@@ -222,12 +222,15 @@ def host_queue_inventory(
     lines: DataFrame,
     lines_per_segment: int = DEFAULT_LINES_PER_SEGMENT,
     with_total: bool = False,
+    with_host_line: bool = False,
 ) -> DataFrame:
     """Each queue line beside its host's time, cores and memory (as text).
 
     A host line whose block holds no queue line gives one row with NULL
     queue, used and drained.  With `with_total` a `total` column (last
-    number of the slot triple) is added for queue rows.
+    number of the slot triple) is added for queue rows; with
+    `with_host_line` a `host_line_id` column names the host line each row
+    belongs to.
     """
     classified = classify_inventory_lines(lines).select(
         "*",
@@ -252,6 +255,7 @@ def host_queue_inventory(
         to_bigint_digits(F.get(triple, 1)).alias("used"),
         F.col("f5").alias("drained"),
         to_bigint_digits(F.get(triple, 2)).alias("total"),
+        F.col("host.line_id").alias("host_line_id"),
     )
     lone_hosts = (
         blocks.where(F.col("host").isNotNull())
@@ -270,8 +274,9 @@ def host_queue_inventory(
             F.lit(None).cast("bigint").alias("used"),
             F.lit(None).cast("string").alias("drained"),
             F.lit(None).cast("bigint").alias("total"),
+            F.col("h.line_id").alias("host_line_id"),
         )
     )
     rows = queue_rows.unionByName(lone_hosts)
-    cols = list(INVENTORY_COLUMNS) + (["total"] if with_total else [])
+    cols = list(INVENTORY_COLUMNS) + (["total"] if with_total else []) + (["host_line_id"] if with_host_line else [])
     return rows.select(*cols)
