@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.numbers import to_bigint_digits
 from slotwise.functions.text import blank_split, field, strip_ws
 from slotwise.functions.time import src_month_of
+from slotwise.operators.barriers import computed_once
 from slotwise.operators.ordered import carry_last, line_segment
 
 # Queue line: digits, a whitespace run ending in a space, name, type, slot
@@ -187,10 +188,11 @@ def host_usage(lines: DataFrame, lines_per_segment: int = DEFAULT_LINES_PER_SEGM
 
 def classify_inventory_lines(lines: DataFrame) -> DataFrame:
     """Tag lines by the inventory rules and keep their text fields."""
-    t = blank_split(F.col("line"))
+    tokenized = lines.select("line_id", "file_name", computed_once(blank_split(F.col("line"))).alias("_t"))
+    t = F.col("_t")
     is_host = field(t, 3) == INVENTORY_ARCH
     is_queue = (field(t, 3) == INVENTORY_QTYPE) & field(t, 4).rlike(SLOT_TRIPLE)
-    return lines.select(
+    return tokenized.select(
         "line_id",
         "file_name",
         src_month_of(F.col("file_name")).alias("src_month"),

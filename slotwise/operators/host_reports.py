@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.numbers import memory_gib, to_bigint_digits
 from slotwise.functions.text import field, rstrip_ws, strip_ws, whitespace_split
 from slotwise.functions.time import epoch_to_date, src_month_of
+from slotwise.operators.barriers import computed_once
 from slotwise.operators.host_logs import QUEUE_LINE, carry_host
 from slotwise.operators.joins import enrich_with_catalog
 from slotwise.operators.ordered import carry_last
@@ -29,7 +30,7 @@ def host_polls(lines: DataFrame) -> DataFrame:
     Columns: line_id, file_name, src_month, t, hostname, arch, ncpu, down.
     """
     tokens = whitespace_split(F.col("line"))
-    rows = lines.select("line_id", "file_name", "line", tokens.alias("_t"))
+    rows = lines.select("line_id", "file_name", "line", computed_once(tokens).alias("_t"))
     first = field(F.col("_t"), 1)
     arch = field(F.col("_t"), 3)
     is_host = first.rlike(r"^[0-9]+\z") & arch.startswith("linux-")

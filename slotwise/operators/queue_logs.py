@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.numbers import to_number
 from slotwise.functions.text import field, null_if_na, whitespace_split
 from slotwise.functions.time import epoch_day, epoch_in_range, epoch_to_date, src_month_of
+from slotwise.operators.barriers import computed_once
 
 MAX_FIELDS = 9
 
@@ -44,7 +45,7 @@ def parse_queue_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         src_month_of(F.col("file_name")).alias("src_month"),
         "line",
-        tokens.alias("_t"),
+        computed_once(tokens).alias("_t"),
     ).select(
         "line_id",
         "file_name",
