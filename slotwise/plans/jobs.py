@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import daily as daily_ops
 from slotwise.operators.joins import enrich_with_catalog
-from slotwise.operators import host_logs, host_reports, host_size, queue_logs, queue_reports, trend
+from slotwise.operators import host_logs, host_reports, host_size, log_quality, queue_logs, queue_reports, trend
 from slotwise.plans import inputs
 from slotwise.sources.lines import lines_in_months
 
@@ -278,3 +278,36 @@ def host_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idle_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_reports.idle_hosts(host_usage(spark, tables_dir), host_queue_samples(spark, tables_dir))
+
+
+# --- input checks -----------------------------------------------------------
+
+
+def _all_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inputs.queue_lines(spark, tables_dir).unionByName(inputs.host_lines(spark, tables_dir))
+
+
+def catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_quality.catalog_entries(inputs.catalog(spark, tables_dir))
+
+
+def catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_quality.catalog_conflicts(inputs.catalog(spark, tables_dir))
+
+
+def uncataloged_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_quality.uncataloged_queues(
+        queue_samples(spark, tables_dir), host_queue_samples(spark, tables_dir), inputs.catalog(spark, tables_dir)
+    )
+
+
+def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_quality.duplicate_log_lines(_all_lines(spark, tables_dir))
+
+
+def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_quality.late_log_lines(_all_lines(spark, tables_dir))
+
+
+def poll_gaps(spark: SparkSession, tables_dir: str, min_gap_s: int = log_quality.DEFAULT_MIN_GAP_S) -> DataFrame:
+    return log_quality.poll_gaps(queue_samples(spark, tables_dir), host_usage(spark, tables_dir), min_gap_s)
