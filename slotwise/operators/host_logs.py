@@ -282,3 +282,53 @@ def host_queue_inventory(
     rows = queue_rows.unionByName(lone_hosts)
     cols = list(INVENTORY_COLUMNS) + (["total"] if with_total else []) + (["host_line_id"] if with_host_line else [])
     return rows.select(*cols)
+
+
+def _kind(value: Column) -> Column:
+    return F.coalesce(value, F.lit("other"))
+
+
+def host_log_line_kinds(lines: DataFrame) -> DataFrame:
+    """Every host log line classified under the three readers' rules.
+
+    The size reader strips both ends of a line, the usage reader skips lines
+    that start with whitespace, and the inventory reader splits on blanks
+    and tabs and wants exact architecture, queue type and slot triple.
+    Kinds are host, queue or other; all three come from one projection.
+    """
+    sizes = _pattern_fields(strip_ws(F.col("line")))["kind"]
+    usage = F.when(~F.col("line").rlike(r"^\s"), _pattern_fields(F.col("line"))["kind"])
+    tokenized = lines.select(
+        "line_id",
+        "file_name",
+        "line",
+        computed_once(blank_split(F.col("line"))).alias("_t"),
+    )
+    t = F.col("_t")
+    inventory = F.when(field(t, 3) == INVENTORY_ARCH, F.lit("host")).when(
+        (field(t, 3) == INVENTORY_QTYPE) & field(t, 4).rlike(SLOT_TRIPLE), F.lit("queue")
+    )
+    return tokenized.select(
+        "line_id",
+        src_month_of(F.col("file_name")).alias("src_month"),
+        _kind(sizes).alias("kind_sizes"),
+        _kind(usage).alias("kind_usage"),
+        _kind(inventory).alias("kind_inventory"),
+        "line",
+    )
+
+
+def host_log_quarantine(lines: DataFrame) -> DataFrame:
+    """Host log lines that no reader uses, with why: blank, heading or unparsed."""
+    kinds = host_log_line_kinds(lines)
+    unused = kinds.where(
+        (F.col("kind_sizes") == "other") & (F.col("kind_usage") == "other") & (F.col("kind_inventory") == "other")
+    )
+    second = F.get(F.regexp_extract_all(F.col("line"), F.lit(r"\S+"), 0), 1)
+    heading = second.isin("HOSTNAME", "global") | second.startswith("-")
+    reason = (
+        F.when(F.col("line").rlike(r"^\s*\z"), F.lit("blank"))
+        .when(F.coalesce(heading, F.lit(False)), F.lit("heading"))
+        .otherwise(F.lit("unparsed"))
+    )
+    return unused.select("line_id", "src_month", reason.alias("reason"), "line")

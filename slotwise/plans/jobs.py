@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import daily as daily_ops
 from slotwise.operators.joins import enrich_with_catalog
-from slotwise.operators import host_logs, host_reports, host_size, log_quality, queue_logs, queue_reports, trend
+from slotwise.operators import (
+    cross_checks,
+    host_logs,
+    host_reports,
+    host_size,
+    log_quality,
+    queue_logs,
+    queue_reports,
+    trend,
+)
 from slotwise.plans import inputs
 from slotwise.sources.lines import lines_in_months
 
@@ -311,3 +320,28 @@ def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def poll_gaps(spark: SparkSession, tables_dir: str, min_gap_s: int = log_quality.DEFAULT_MIN_GAP_S) -> DataFrame:
     return log_quality.poll_gaps(queue_samples(spark, tables_dir), host_usage(spark, tables_dir), min_gap_s)
+
+
+def host_log_line_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return host_logs.host_log_line_kinds(inputs.host_lines(spark, tables_dir)).drop("line")
+
+
+def host_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return host_logs.host_log_quarantine(inputs.host_lines(spark, tables_dir))
+
+
+# --- queue logs against host logs -------------------------------------------
+
+
+def queue_vs_host_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cross_checks.queue_vs_host_usage(
+        group_daily_usage_poll_sums(spark, tables_dir), host_usage_by_group(spark, tables_dir)
+    )
+
+
+def queue_vs_host_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cross_checks.queue_vs_host_capacity(queue_samples(spark, tables_dir), host_queue_samples(spark, tables_dir))
+
+
+def shared_hardware_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cross_checks.shared_hardware_pools(host_queue_samples(spark, tables_dir))
