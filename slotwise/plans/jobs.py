@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.operators import daily as daily_ops
 from slotwise.operators.joins import enrich_with_catalog
 from slotwise.operators import (
+    analytics,
     cross_checks,
     host_logs,
     host_reports,
@@ -345,3 +346,14 @@ def queue_vs_host_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_hardware_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_checks.shared_hardware_pools(host_queue_samples(spark, tables_dir))
+
+
+# --- statistics ---------------------------------------------------------------
+
+
+def group_usage_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.group_usage_correlation(queue_daily_usage(spark, tables_dir))
+
+
+def host_usage_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.host_usage_profile_clusters(host_reports.hourly_busy_profile(host_usage(spark, tables_dir)))
