@@ -162,15 +162,25 @@ def host_usage(lines: DataFrame, lines_per_segment: int = DEFAULT_LINES_PER_SEGM
     with no such line gets 0.  The per-host sum is a partial aggregation,
     so large blocks do not skew a task.
     """
-    blocks = carry_host(
-        classify_host_lines(lines, "usage"),
-        ["ts_text", "timestamp", "hostname", "ncpu"],
-        lines_per_segment,
-    )
+    return host_usage_of_classified(classify_host_lines(lines, "usage"), lines_per_segment)
+
+
+def host_usage_of_classified(classified: DataFrame, lines_per_segment: int = DEFAULT_LINES_PER_SEGMENT) -> DataFrame:
+    """`host_usage` over lines already classified by the usage rules.
+
+    An optional `base_used` column on host rows is added to that host's
+    total, so a host whose block continues in later lines can resume from
+    the slots counted so far.
+    """
+    if "base_used" not in classified.columns:
+        classified = classified.withColumn("base_used", F.lit(0).cast("bigint"))
+    blocks = carry_host(classified, ["ts_text", "timestamp", "hostname", "ncpu"], lines_per_segment)
     counted = F.when(
         (F.col("kind") == "queue") & (F.col("ts_text") == F.col("host.ts_text")),
         F.col("cores_util"),
-    ).otherwise(F.lit(0))
+    ).otherwise(F.lit(0)) + F.when(F.col("kind") == "host", F.coalesce(F.col("base_used"), F.lit(0))).otherwise(
+        F.lit(0)
+    )
     return (
         blocks.where(F.col("host").isNotNull())
         .groupBy("src_month", F.col("host").alias("h"))

@@ -59,16 +59,25 @@ def host_outages(lines: DataFrame, min_polls: int = 1) -> DataFrame:
         host_polls(lines)
         .where(F.col("t").isNotNull())
         .groupBy("hostname", "t")
-        .agg(F.max(F.col("down").cast("int")).alias("_down"))
+        .agg(F.max(F.col("down").cast("int")).alias("down"))
     )
-    up_t = F.when(F.col("_down") == 0, F.col("t"))
+    return outage_runs(polls, min_polls)
+
+
+def outage_runs(polls: DataFrame, min_polls: int = 1) -> DataFrame:
+    """Runs of consecutive down polls from (hostname, t, down) poll rows.
+
+    `down` is 1 for a down poll and 0 for an up one; each (hostname, t)
+    appears once.
+    """
+    up_t = F.when(F.col("down") == 0, F.col("t"))
     day = F.floor(F.col("t") / F.lit(_DAY))
     with_prev = carry_last(polls, ["hostname"], ["t"], up_t, "_prev_up", day, inclusive=False)
     with_both = carry_last(
         with_prev, ["hostname"], ["t"], up_t, "_next_up", day, inclusive=False, reverse=True
     )
     return (
-        with_both.where(F.col("_down") == 1)
+        with_both.where(F.col("down") == 1)
         .groupBy("hostname", "_prev_up")
         .agg(
             F.min("t").alias("start_t"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.plans import inputs
 from slotwise.session import run_dir
+from slotwise.streaming import host_streams as hs
 from slotwise.streaming import queue_streams as qs
 
 ONCE = {"availableNow": True}
@@ -60,3 +61,19 @@ def poll_utilization_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "poll-utilization-stream")
     qs.start_poll_utilization(_queue_stream(spark, tables_dir), out, ckpt, ONCE).awaitTermination()
     return spark.read.parquet(out)
+
+
+def _host_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qs.read_lines_stream(spark, tables_dir, name_glob="host_log_lines*.parquet")
+
+
+def host_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _folders(spark, "host-usage-stream")
+    hs.start_host_usage(_host_stream(spark, tables_dir), out, ckpt, ONCE).awaitTermination()
+    return spark.read.parquet(out).select("src_month", "line_id", "timestamp", "hostname", "ncpu", "total_used")
+
+
+def host_down_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _folders(spark, "host-down-stream")
+    hs.start_host_down_alerts(_host_stream(spark, tables_dir), out, ckpt, ONCE).awaitTermination()
+    return spark.read.parquet(out)
