@@ -123,16 +123,17 @@ def saturation_alerts(hourly: DataFrame, threshold: float = SATURATION) -> DataF
     return hourly.where(F.col("util") >= threshold).select("hour", "queuetotal", "util")
 
 
-def start_poll_utilization(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Cluster-wide used and offered slots per ten-minute window.
+def poll_windows(lines: DataFrame) -> DataFrame:
+    """Cluster-wide used and offered slots per ten-minute window of poll time.
 
-    A line written twice into one file counts once.  Late lines update
-    their window, so no watermark drops them.
+    A line written twice into one file counts once; `polls` is the number
+    of distinct poll times in the window.  Works on a static or a streaming
+    lines DataFrame.
     """
     parsed = queue_logs.parse_queue_lines(lines)
     kept = parsed.where((F.col("n_fields") > 0) & F.col("reason").isNull()).dropDuplicates(["file_name", "line"])
     start_s = F.floor(F.col("epoch_s") / F.lit(WINDOW_S)) * F.lit(WINDOW_S)
-    windows = (
+    return (
         kept.groupBy(start_s.alias("_start"))
         .agg(
             F.collect_set("epoch_s").alias("_polls"),
@@ -147,4 +148,12 @@ def start_poll_utilization(lines: DataFrame, out: str, checkpoint: str, trigger:
             F.try_divide(F.col("used"), F.col("offered")).alias("util"),
         )
     )
-    return _start_upsert(windows, out, checkpoint, ["window_start"], trigger)
+
+
+def start_poll_utilization(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Ten-minute poll utilization, kept current as lines arrive.
+
+    Late lines update their window, so no watermark drops them; the
+    per-window set of poll times stays small (a few polls per window).
+    """
+    return _start_upsert(poll_windows(lines), out, checkpoint, ["window_start"], trigger)
