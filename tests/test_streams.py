@@ -144,7 +144,9 @@ def test_host_usage_stream(spark, tables_dir):
     _same(got, host_logs.host_usage(inputs.host_lines(spark, tables_dir)))
 
 
-def test_host_down_alerts_stream(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_host_down_alerts_stream(spark, tables_root, folder):
+    tables_dir = os.path.join(tables_root, folder)
     got = _run_twice(
         spark, tables_dir, "host_log_lines", lambda s, o, c: host_streams.start_host_down_alerts(s, o, c, ONCE)
     )
