@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from importlib import resources
 
-NAMES = ("queue_samples", "queue_reject_counts", "queue_daily_usage", "utilization_trend")
+NAMES = (
+    "queue_samples",
+    "queue_reject_counts",
+    "queue_daily_usage",
+    "utilization_trend",
+    "host_queue_samples",
+    "host_size_daily_usage",
+    "host_usage",
+)
 
 
 def statement(name: str) -> str:
