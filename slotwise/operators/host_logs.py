@@ -52,7 +52,7 @@ HOST_SAMPLE_COLUMNS = (
     "cores_total",
 )
 
-DEFAULT_LINES_PER_SEGMENT = 1 << 20
+DEFAULT_LINES_PER_SEGMENT = 1 << 16
 
 
 def _pattern_fields(text: Column) -> dict[str, Column]:

@@ -10,11 +10,27 @@ from slotwise.sources.catalog import read_catalog_table
 from slotwise.sources.lines import read_lines_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`df`, spread over the cluster's cores when its files give fewer splits.
+
+    A lines table stored as one large row group is read by a single task,
+    which then parses every line alone.  Only in that case are the rows
+    dealt out round-robin; a table that already splits into at least one
+    task per core is read as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def queue_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_lines_table(spark, os.path.join(tables_dir, "queue_log_lines.parquet"))
+    return spread(read_lines_table(spark, os.path.join(tables_dir, "queue_log_lines.parquet")))
 
 
 def host_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Host lines are ordered per file before any heavy work, and that
+    # ordered scan already spreads over (file, segment) groups.
     return read_lines_table(spark, os.path.join(tables_dir, "host_log_lines.parquet"))
 
 
