@@ -55,18 +55,14 @@ HOST_SAMPLE_COLUMNS = (
 DEFAULT_LINES_PER_SEGMENT = 1 << 16
 
 
-def _pattern_fields(text: Column) -> dict[str, Column]:
+def _pattern_kind(text: Column) -> Column:
+    """`queue`, `host` or NULL for a line text under the size/usage patterns."""
     is_queue = text.rlike(QUEUE_LINE)
-    is_host = ~is_queue & text.rlike(HOST_LINE)
-    return {
-        "kind": F.when(is_queue, F.lit("queue")).when(is_host, F.lit("host")),
-        "ts_text": F.regexp_extract(text, r"^(\d+)", 1),
-        "hostname": F.when(is_host, F.regexp_extract(text, HOST_LINE, 2)),
-        "ncpu": F.when(is_host, to_bigint_digits(F.regexp_extract(text, HOST_LINE, 3))),
-        "queue": F.when(is_queue, F.regexp_extract(text, QUEUE_LINE, 2)),
-        "cores_util": F.when(is_queue, to_bigint_digits(F.regexp_extract(text, QUEUE_LINE, 4))),
-        "cores_total": F.when(is_queue, to_bigint_digits(F.regexp_extract(text, QUEUE_LINE, 5))),
-    }
+    return F.when(is_queue, F.lit("queue")).when(text.rlike(HOST_LINE), F.lit("host"))
+
+
+def _groups(text: Column, pattern: str, count: int) -> Column:
+    return F.array(*[F.regexp_extract(text, pattern, i) for i in range(1, count + 1)])
 
 
 def classify_host_lines(lines: DataFrame, rules: str = "sizes") -> DataFrame:
@@ -75,6 +71,9 @@ def classify_host_lines(lines: DataFrame, rules: str = "sizes") -> DataFrame:
     `rules` is ``"sizes"`` or ``"usage"`` (see the module docstring).
     Columns: line_id, file_name, src_month, kind, ts_text, timestamp,
     hostname, ncpu, queue, cores_util, cores_total.
+
+    The line text and the capture groups of each pattern are computed in
+    their own projections, so each regular expression runs once per line.
     """
     if rules == "sizes":
         text = strip_ws(F.col("line"))
@@ -84,19 +83,28 @@ def classify_host_lines(lines: DataFrame, rules: str = "sizes") -> DataFrame:
         gate = ~F.col("line").rlike(r"^\s")
     else:
         raise ValueError(f"unknown rule set {rules!r}")
-    fields = _pattern_fields(text)
-    return lines.select(
+    texts = lines.select("line_id", "file_name", computed_once(F.when(gate, text)).alias("_text"))
+    t = F.col("_text")
+    matched = texts.select(
+        "line_id",
+        "file_name",
+        computed_once(F.when(t.rlike(QUEUE_LINE), _groups(t, QUEUE_LINE, 5))).alias("_q"),
+        computed_once(F.when(~t.rlike(QUEUE_LINE) & t.rlike(HOST_LINE), _groups(t, HOST_LINE, 3))).alias("_h"),
+        F.regexp_extract(t, r"^(\d+)", 1).alias("ts_text"),
+    )
+    q, h = F.col("_q"), F.col("_h")
+    return matched.select(
         "line_id",
         "file_name",
         src_month_of(F.col("file_name")).alias("src_month"),
-        F.when(gate, fields["kind"]).alias("kind"),
-        fields["ts_text"].alias("ts_text"),
-        to_bigint_digits(fields["ts_text"]).alias("timestamp"),
-        fields["hostname"].alias("hostname"),
-        fields["ncpu"].alias("ncpu"),
-        fields["queue"].alias("queue"),
-        fields["cores_util"].alias("cores_util"),
-        fields["cores_total"].alias("cores_total"),
+        F.when(q.isNotNull(), F.lit("queue")).when(h.isNotNull(), F.lit("host")).alias("kind"),
+        F.coalesce(F.col("ts_text"), F.lit("")).alias("ts_text"),
+        to_bigint_digits(F.col("ts_text")).alias("timestamp"),
+        F.get(h, 1).alias("hostname"),
+        to_bigint_digits(F.get(h, 2)).alias("ncpu"),
+        F.get(q, 1).alias("queue"),
+        to_bigint_digits(F.get(q, 3)).alias("cores_util"),
+        to_bigint_digits(F.get(q, 4)).alias("cores_total"),
     )
 
 
@@ -306,8 +314,8 @@ def host_log_line_kinds(lines: DataFrame) -> DataFrame:
     and tabs and wants exact architecture, queue type and slot triple.
     Kinds are host, queue or other; all three come from one projection.
     """
-    sizes = _pattern_fields(strip_ws(F.col("line")))["kind"]
-    usage = F.when(~F.col("line").rlike(r"^\s"), _pattern_fields(F.col("line"))["kind"])
+    sizes = _pattern_kind(strip_ws(F.col("line")))
+    usage = F.when(~F.col("line").rlike(r"^\s"), _pattern_kind(F.col("line")))
     tokenized = lines.select(
         "line_id",
         "file_name",
