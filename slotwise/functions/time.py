@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest magnitude of epoch seconds that a nanosecond timestamp can hold;
@@ -56,3 +56,13 @@ def month_key_of(ym: str) -> int:
     """Integer YYYYMM of a `YYYY-MM` text, validated."""
     parsed = _dt.datetime.strptime(ym, "%Y-%m")
     return parsed.year * 100 + parsed.month
+
+
+def with_valid_date(df: DataFrame, epoch_col: str = "epoch_s", out: str = "date") -> DataFrame:
+    """Add the UTC date of `epoch_col`; drop rows whose time is unusable."""
+    return df.withColumn(out, epoch_to_date(F.col(epoch_col).cast("double"))).where(F.col(out).isNotNull())
+
+
+def drop_epoch_day(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """Drop rows dated 1970-01-01, where bogus small times land; earlier dates stay."""
+    return df.where(F.col(date_col) != epoch_day())

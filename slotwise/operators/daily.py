@@ -9,6 +9,8 @@ files gives two rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,3 +93,12 @@ def queue_daily_usage(samples: DataFrame, catalog: DataFrame) -> DataFrame:
     dropped; the left join therefore plans as an inner join.
     """
     return daily_group_usage(enrich_with_catalog(samples, catalog, how="inner"))
+
+
+def combine_months(*results: DataFrame) -> DataFrame:
+    """Results of separate month runs stacked as they are (UNION ALL).
+
+    Rows are neither merged nor deduplicated: a date that spans two files
+    keeps one row per file, exactly as one run over both months gives.
+    """
+    return reduce(lambda a, b: a.unionByName(b), results)

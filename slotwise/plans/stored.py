@@ -66,10 +66,7 @@ def monthly_results_union(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(jobs.queue_daily_usage_month_range(spark, tables_dir, ym, ym))
     if not parts:
         return jobs.queue_daily_usage_month_range(spark, tables_dir, "2000-02", "2000-01")
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return daily_ops.combine_months(*parts)
 
 
 def monthly_usage_report(
