@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,12 +62,15 @@ def _host_usage_batch(out: str, state_dir: str):
         hosts = events.where(F.col("kind") == "host").select("file_name", "line_id", "ts_text")
         usage = host_logs.host_usage_of_classified(events).join(hosts, "line_id").persist()
         upsert_into(out, ["line_id"])(usage.drop("file_name", "ts_text"), batch_id)
-        last = Window.partitionBy("file_name").orderBy(F.col("line_id").desc())
-        newest = usage.withColumn("_rank", F.row_number().over(last)).where(F.col("_rank") == 1)
-        carried = open_hosts.join(newest.select("file_name"), "file_name", "left_anti")
-        publish_table(
-            carried.unionByName(newest.select(*_OPEN_HOST_COLUMNS)), _state_path(state_dir, batch_id)
+        # The newest host line of each file stays open; max_by combines
+        # map-side, so a file with many host lines loads no single task.
+        newest = (
+            usage.groupBy("file_name")
+            .agg(F.max_by(F.struct(*_OPEN_HOST_COLUMNS), F.col("line_id")).alias("_h"))
+            .select("_h.*")
         )
+        carried = open_hosts.join(newest.select("file_name"), "file_name", "left_anti")
+        publish_table(carried.unionByName(newest.select(*_OPEN_HOST_COLUMNS)), _state_path(state_dir, batch_id))
         usage.unpersist()
 
     return run
