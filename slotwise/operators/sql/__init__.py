@@ -17,13 +17,22 @@ NAMES = (
     "host_queue_samples",
     "host_size_daily_usage",
     "host_usage",
+    "queue_log_quarantine",
+    "enriched_queue_samples",
+    "daily_mean_usage",
+    "daily_main_capacity",
+    "class_daily_utilization",
+    "queue_daily_usage_by_queue",
 )
 
+# Statements embedded by others; they state no job's result on their own.
+PARTS = ("queue_lines_parsed", "queue_samples_once")
+
 
 def statement(name: str) -> str:
     """The SQL text of `name`, with embedded statements filled in."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
-    for other in NAMES:
+    for other in NAMES + PARTS:
         marker = "{" + other + "}"
         if marker in text:
             text = text.replace(marker, statement(other))

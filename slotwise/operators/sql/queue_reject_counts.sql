@@ -1,29 +1,9 @@
 -- Per file month, lines rejected as too wide, with a bad time, or on 1970-01-01.
-WITH tokens AS (
-    SELECT '20' || substr(file_name, 1, 2) || '-' || substr(file_name, 3, 2) AS src_month,
-           regexp_replace(line, '^[ \t\r\n\f\v]+|[ \t\r\n\f\v]+$', '', 'g') AS body
-    FROM queue_log_lines
-), fields AS (
-    SELECT src_month, CASE WHEN body = '' THEN [] ELSE regexp_split_to_array(body, '[ \t\r\n\f\v]+') END AS t
-    FROM tokens
-), typed AS (
-    SELECT src_month, len(t) AS n_fields,
-           CASE WHEN t[1] IN ('-NA-', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
-                              'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL
-                WHEN regexp_full_match(t[1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                  OR regexp_full_match(lower(t[1]), '[+-]?(inf|infinity)') THEN TRY_CAST(t[1] AS DOUBLE) END AS epoch_s
-    FROM fields
-), reasons AS (
-    SELECT src_month,
-           CASE WHEN n_fields = 0 THEN NULL
-                WHEN n_fields > 9 THEN 'too_wide'
-                WHEN NOT coalesce(epoch_s BETWEEN -9223372036 AND 9223372036, false) THEN 'bad_time'
-                WHEN floor(epoch_s / 86400) = 0 THEN 'epoch_day' END AS reason
-    FROM typed
-)
+WITH source_lines AS (SELECT line_id, file_name, line FROM queue_log_lines),
+parsed AS ({queue_lines_parsed})
 SELECT src_month,
        count(*) FILTER (WHERE reason = 'too_wide') AS n_too_wide,
        count(*) FILTER (WHERE reason = 'bad_time') AS n_bad_time,
        count(*) FILTER (WHERE reason = 'epoch_day') AS n_epoch_day
-FROM reasons
+FROM parsed
 GROUP BY src_month

@@ -150,7 +150,8 @@ def group_util_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def queue_daily_usage_by_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return queue_reports.queue_daily_usage_by_queue(queue_samples(spark, tables_dir))
+    lines = queue_logs.distinct_lines(inputs.queue_lines(spark, tables_dir))
+    return queue_reports.queue_daily_usage_by_queue(queue_logs.queue_samples(lines))
 
 
 def capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
