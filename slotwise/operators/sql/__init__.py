@@ -23,6 +23,9 @@ NAMES = (
     "daily_main_capacity",
     "class_daily_utilization",
     "queue_daily_usage_by_queue",
+    "utilization_trend_selection",
+    "trend_facets",
+    "group_daily_usage_poll_sums",
 )
 
 # Statements embedded by others; they state no job's result on their own.

@@ -109,11 +109,18 @@ def utilization_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def utilization_trend_selection(
     spark: SparkSession,
     tables_dir: str,
-    groups: Sequence[str | None] = ("gen",),
+    groups: Sequence[str | None] | None = None,
     classes: Sequence[str | None] = ("shared", None),
 ) -> DataFrame:
-    """The trend restricted to chosen (folded) groups and classes."""
-    return trend.utilization_trend(queue_daily_usage(spark, tables_dir), groups, classes)
+    """The trend restricted to chosen (folded) groups and classes.
+
+    Without `groups`, the selection is `gen` plus the group with the most
+    rows in the daily table, the busiest group to chart beside it.
+    """
+    daily = queue_daily_usage(spark, tables_dir)
+    if groups is None:
+        groups = ["gen", trend.largest_group(daily)]
+    return trend.utilization_trend(daily, groups, classes)
 
 
 def class_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
