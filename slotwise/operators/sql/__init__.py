@@ -26,6 +26,11 @@ NAMES = (
     "utilization_trend_selection",
     "trend_facets",
     "group_daily_usage_poll_sums",
+    "group_hourly_usage",
+    "group_peak_daily_usage",
+    "main_vs_member_usage",
+    "duplicate_log_lines",
+    "catalog_conflicts",
 )
 
 # Statements embedded by others; they state no job's result on their own.
