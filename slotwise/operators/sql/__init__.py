@@ -31,10 +31,14 @@ NAMES = (
     "main_vs_member_usage",
     "duplicate_log_lines",
     "catalog_conflicts",
+    "host_queue_inventory",
+    "queue_state_daily",
+    "host_capacity_daily",
+    "host_daily_utilization",
 )
 
 # Statements embedded by others; they state no job's result on their own.
-PARTS = ("queue_lines_parsed", "queue_samples_once")
+PARTS = ("queue_lines_parsed", "queue_samples_once", "host_inventory_rows", "host_poll_lines")
 
 
 def statement(name: str) -> str:
