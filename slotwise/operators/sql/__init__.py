@@ -35,6 +35,11 @@ NAMES = (
     "queue_state_daily",
     "host_capacity_daily",
     "host_daily_utilization",
+    "drained_slot_loss",
+    "pub_share_daily",
+    "group_monthly_utilization",
+    "top_groups_by_month",
+    "busy_streaks",
 )
 
 # Statements embedded by others; they state no job's result on their own.
