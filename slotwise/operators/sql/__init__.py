@@ -40,6 +40,13 @@ NAMES = (
     "group_monthly_utilization",
     "top_groups_by_month",
     "busy_streaks",
+    "oversubscribed_host_queues",
+    "host_usage_by_group",
+    "queue_host_spread",
+    "host_queue_membership",
+    "host_outages",
+    "host_memory_usage",
+    "uncataloged_queues",
 )
 
 # Statements embedded by others; they state no job's result on their own.
