@@ -47,6 +47,10 @@ NAMES = (
     "host_outages",
     "host_memory_usage",
     "uncataloged_queues",
+    "host_log_line_kinds",
+    "queue_vs_host_usage",
+    "queue_vs_host_capacity",
+    "late_log_lines",
 )
 
 # Statements embedded by others; they state no job's result on their own.
