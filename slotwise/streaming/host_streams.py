@@ -92,6 +92,10 @@ def start_host_usage(lines: DataFrame, out: str, checkpoint: str, trigger: dict)
     )
 
 
+# How far back, in days, a batch first looks for each host's last up poll.
+ANCHOR_LOOKBACK_DAYS = 7
+
+
 def _down_alerts_batch(out: str, polls_dir: str, min_polls: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -100,24 +104,44 @@ def _down_alerts_batch(out: str, polls_dir: str, min_polls: int):
             .where(F.col("t").isNotNull())
             .groupBy("hostname", "t")
             .agg(F.max(F.col("down").cast("int")).alias("down"))
+            .withColumn("day", F.floor(F.col("t") / F.lit(86400)))
         )
-        publish_table(fresh, os.path.join(polls_dir, f"batch={batch_id}"))
+        if publish_table(fresh, os.path.join(polls_dir, f"batch={batch_id}"), partition_by=["day"]) == 0:
+            return
         stored = spark.read.parquet(polls_dir).where(F.col("batch") <= batch_id)
-        polls = stored.groupBy("hostname", "t").agg(F.max("down").alias("down"))
         earliest = fresh.groupBy("hostname").agg(F.min("t").alias("_first_new"))
+        first_day = fresh.agg(F.min("day")).first()[0]
+        low_day = first_day - ANCHOR_LOOKBACK_DAYS
+
         # Runs that end before the last up poll ahead of the new polls cannot
         # change; only each touched host's tail from that up poll is redone.
-        anchors = (
-            polls.join(earliest, "hostname")
-            .where((F.col("t") < F.col("_first_new")) & (F.col("down") == 0))
-            .groupBy("hostname")
-            .agg(F.max("t").alias("_anchor"))
-        )
-        touched = earliest.join(anchors, "hostname", "left").select("hostname", "_anchor")
-        tail = polls.join(touched, "hostname").where(
-            F.col("_anchor").isNull() | (F.col("t") >= F.col("_anchor"))
+        # The up poll is sought in the last days first (the store is laid out
+        # by day, so that read is pruned); only hosts without one there are
+        # looked up in the older history.
+        def anchors_in(polls: DataFrame, hosts: DataFrame) -> DataFrame:
+            return (
+                polls.join(hosts, "hostname")
+                .where((F.col("t") < F.col("_first_new")) & (F.col("down") == 0))
+                .groupBy("hostname")
+                .agg(F.max("t").alias("_anchor"))
+            )
+
+        recent = anchors_in(stored.where(F.col("day") >= low_day), earliest)
+        missing = earliest.join(recent, "hostname", "left_anti")
+        older = anchors_in(stored.where(F.col("day") < low_day), missing)
+        touched = earliest.join(recent.unionByName(older), "hostname", "left").select("hostname", "_anchor")
+        anchored = touched.where(F.col("_anchor").isNotNull())
+        unanchored = touched.where(F.col("_anchor").isNull())
+        tail = (
+            stored.where(F.col("day") >= low_day)
+            .join(anchored.where(F.col("_anchor") >= low_day * 86400), "hostname")
+            .unionByName(stored.join(anchored.where(F.col("_anchor") < low_day * 86400), "hostname"))
+            .unionByName(stored.join(unanchored, "hostname"))
+            .where(F.col("_anchor").isNull() | (F.col("t") >= F.col("_anchor")))
+            .groupBy("hostname", "t")
+            .agg(F.max("down").alias("down"))
         )
-        runs = host_reports.outage_runs(tail.select("hostname", "t", "down"), min_polls)
+        runs = host_reports.outage_runs(tail, min_polls)
         if _exists(spark, out):
             old = spark.read.parquet(out)
             stale = old.join(touched, "hostname").where(
