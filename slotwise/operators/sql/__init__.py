@@ -51,6 +51,13 @@ NAMES = (
     "queue_vs_host_usage",
     "queue_vs_host_capacity",
     "late_log_lines",
+    "queue_daily_usage_month_range",
+    "host_size_daily_usage_month_range",
+    "monthly_results_union",
+    "daily_usage_then_trend",
+    "daily_usage_reload",
+    "catalog_entries",
+    "idle_hosts",
 )
 
 # Statements embedded by others; they state no job's result on their own.
