@@ -58,6 +58,13 @@ NAMES = (
     "daily_usage_reload",
     "catalog_entries",
     "idle_hosts",
+    "queue_samples_stream",
+    "queue_reject_counts_stream",
+    "queue_daily_usage_stream",
+    "host_usage_stream",
+    "group_saturation_alerts",
+    "host_down_alerts",
+    "poll_utilization_stream",
 )
 
 # Statements embedded by others; they state no job's result on their own.
