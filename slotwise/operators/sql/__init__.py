@@ -65,6 +65,8 @@ NAMES = (
     "group_saturation_alerts",
     "host_down_alerts",
     "poll_utilization_stream",
+    "host_block_lines",
+    "host_log_quarantine",
 )
 
 # Statements embedded by others; they state no job's result on their own.
