@@ -27,6 +27,7 @@ def _bytes(texts: Texts) -> runs.Tokens:
     return runs.Tokens(_BYTES[texts.data], texts.bounds)
 
 
+# Shorter parts make fewer runs, but recur by chance, and then runs are opened in vain.
 SEARCH = runs.Search(_bytes, LENGTH, 16, within=False)
 RESULT = f"doc_id long, n_bytes long, removed {runs.SPANS}, kept binary"
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm import texthash
@@ -26,7 +26,8 @@ from slotwise.llm.texthash import Texts, U, mix, windows
 
 # Kinds of rows: a run to compare, one whose anchor has other runs too, a copy, and a run to open.
 RUN, SHARED, COPY, OPEN = range(4)
-ROW = "anchor long, body long, doc_id long, start int, windows int, kind byte"
+# Start, number of windows and kind share one number, so that less is shuffled.
+ROW = "anchor long, body long, doc_id long, place long"
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -62,7 +63,13 @@ class Rows(NamedTuple):
         return Rows(*(column[which] for column in self))
 
     def batch(self) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in self], list(self._fields))
+        place = self.start.astype(np.int64) << 32 | self.windows.astype(np.int64) << 2 | self.kind
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*self[:3], place)], ["anchor", "body", "doc_id", "place"])
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> Rows:
+        anchor, body, doc_id, place = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        return cls(anchor, body, doc_id, (place >> 32).astype(np.int32), (place >> 2 & 0x3FFFFFFF).astype(np.int32), (place & 3).astype(np.int8))
 
 
 def joined(parts: list[Rows]) -> Rows:
@@ -108,7 +115,9 @@ def text_runs(tokens: Tokens, doc_ids: np.ndarray, search: Search) -> Rows:
     np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
     body = mix((sums[ends + size - 1] - sums[starts]) * inverse[starts] + (ends - starts).astype(U))
     owner = np.searchsorted(bounds, starts, "right") - 1
-    found = make_rows(least[starts], body, doc_ids[owner], starts - bounds[owner], ends - starts, RUN)
+    # Part of an anchor's hash is enough to bring its runs together; their bodies tell them apart.
+    anchor = least[starts] & U((1 << 48) - 1)
+    found = make_rows(anchor, body, doc_ids[owner], starts - bounds[owner], ends - starts, RUN)
     if search.within:
         # A run that holds its anchor twice may repeat a window in itself.
         width = ends - starts + size - search.part
@@ -158,7 +167,7 @@ def merge_copies(rows: Rows, size: int) -> Rows:
     last = np.append(heads[1:], len(new)) - 1
     start = rows.start[heads]
     spread = mix(rows.doc_id[heads].astype(U))
-    return joined([others, make_rows(spread, spread, rows.doc_id[heads], start, reach[last] - shift[last] - start, COPY)])
+    return joined([others, make_rows(spread, np.zeros_like(spread), rows.doc_id[heads], start, reach[last] - shift[last] - start, COPY)])
 
 
 def _find_runs(search: Search) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -176,7 +185,7 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
     """Sorted rows in lots that part no anchor."""
     rest: list[Rows] = []
     for batch in batches:
-        rows = Rows(*(c.to_numpy(zero_copy_only=False) for c in batch.columns))
+        rows = Rows.of(batch)
         if not len(rows.start):
             continue
         cut = int(np.searchsorted(rows.anchor, rows.anchor[-1]))
@@ -217,16 +226,21 @@ def _open_runs(search: Search) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 owner, start = np.repeat(owner, count), np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 if len(start):
                     hashes = windows(tokens.hashes, search.size)[start + tokens.bounds[owner]]
-                    found.append(make_rows(hashes, hashes, doc_ids[texts.first + owner], start, 1, RUN))
+                    found.append(make_rows(hashes, np.zeros_like(hashes), doc_ids[texts.first + owner], start, 1, RUN))
             if found:
                 yield merge_copies(settle(joined(found), search.within), search.size).batch()
 
     return run
 
 
+def _kind() -> Column:
+    return F.col("place").bitwiseAND(F.lit(3))
+
+
 def _by_document(rows: DataFrame, kind: int, name: str) -> DataFrame:
-    span = F.struct("start", (F.col("start") + F.col("windows")).cast("int").alias("end"))
-    return rows.where(F.col("kind") == kind).groupBy("doc_id").agg(F.collect_list(span).alias(name))
+    start = F.shiftright("place", 32)
+    span = F.struct(start.cast("int").alias("start"), (start + F.shiftright("place", 2).bitwiseAND(F.lit(0x3FFFFFFF))).cast("int").alias("end"))
+    return rows.where(_kind() == kind).groupBy("doc_id").agg(F.collect_list(span).alias(name))
 
 
 def repeated_windows(docs: DataFrame, search: Search) -> DataFrame:
@@ -244,7 +258,7 @@ def repeated_windows(docs: DataFrame, search: Search) -> DataFrame:
     # Both joins read one shuffle of the texts, so both keep all documents.
     to_open = docs.join(_by_document(runs, OPEN, "spans").hint("shuffle_hash"), "doc_id", "left")
     opened = compared(to_open.mapInArrow(_open_runs(search), ROW), (COPY,))
-    copies = _by_document(runs.where(F.col("kind") == COPY).unionByName(opened), COPY, "spans")
+    copies = _by_document(runs.where(_kind() == COPY).unionByName(opened), COPY, "spans")
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left")
 
 
