@@ -25,16 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.numbers import to_bigint_digits
-from slotwise.functions.text import blank_split, field, strip_ws
+from slotwise.functions.text import blank_split, field, strip_ws, whitespace_split
 from slotwise.functions.time import src_month_of
 from slotwise.operators.barriers import computed_once
 from slotwise.operators.ordered import carry_last, line_segment
 
-# Queue line: digits, a whitespace run ending in a space, name, type, slot
-# triple `reserved/used/total` (only its start is checked).
-QUEUE_LINE = r"^(\d+)\s+ +(\S+)\s+\S+\s+(\d+)/(\d+)/(\d+)"
-# Host line: digits, host name, architecture, leading digits of ncpu.
-HOST_LINE = r"^(\d+)\s+(\S+)\s+\S+\s+(\d+)"
 # Exact slot triple of the inventory rules.
 SLOT_TRIPLE = r"^[0-9]+/[0-9]+/[0-9]+\z"
 
@@ -55,14 +50,40 @@ HOST_SAMPLE_COLUMNS = (
 DEFAULT_LINES_PER_SEGMENT = 1 << 16
 
 
-def _pattern_kind(text: Column) -> Column:
-    """`queue`, `host` or NULL for a line text under the size/usage patterns."""
-    is_queue = text.rlike(QUEUE_LINE)
-    return F.when(is_queue, F.lit("queue")).when(text.rlike(HOST_LINE), F.lit("host"))
+def line_fields(text: Column) -> Column:
+    """A struct of what tells host and queue lines apart; NULL text gives NULL fields.
+
+    `gap` is the white space between the time and the second field, which the
+    scheduler writes wider before a queue than before a host.
+    """
+    fields = whitespace_split(text)
+    after_time = F.substr(text, F.length(field(fields, 1)) + 1)
+    gap = F.substr(after_time, F.lit(1), F.length(after_time) - F.length(F.ltrim(F.translate(after_time, "\t\r\n\f\v", "     "))))
+    return F.struct(
+        field(fields, 1).alias("time"),
+        field(fields, 2).alias("name"),
+        field(fields, 4).alias("fourth"),
+        F.split(field(fields, 4), "/").alias("slots"),
+        gap.alias("gap"),
+    )
 
 
-def _groups(text: Column, pattern: str, count: int) -> Column:
-    return F.array(*[F.regexp_extract(text, pattern, i) for i in range(1, count + 1)])
+def _leading_digits(text: Column) -> Column:
+    return F.regexp_extract(text, "^[0-9]+", 0)
+
+
+def line_kind(f: Column) -> Column:
+    """`queue`, `host` or NULL for the fields of a line.
+
+    Both start with a time in digits.  A queue's fourth field is its slots as
+    reserved/used/total, a host's is its number of cores.
+    """
+    digits = lambda text: F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
+    starts = lambda text: F.coalesce(text.rlike("^[0-9]"), F.lit(False))
+    slots = digits(F.get(f["slots"], 0)) & digits(F.get(f["slots"], 1)) & starts(F.get(f["slots"], 2))
+    wide = (F.length(f["gap"]) > 1) & f["gap"].endswith(" ")
+    timed = digits(f["time"])
+    return F.when(timed & wide & slots, F.lit("queue")).when(timed & starts(f["fourth"]), F.lit("host"))
 
 
 def classify_host_lines(lines: DataFrame, rules: str = "sizes") -> DataFrame:
@@ -72,8 +93,7 @@ def classify_host_lines(lines: DataFrame, rules: str = "sizes") -> DataFrame:
     Columns: line_id, file_name, src_month, kind, ts_text, timestamp,
     hostname, ncpu, queue, cores_util, cores_total.
 
-    The line text and the capture groups of each pattern are computed in
-    their own projections, so each regular expression runs once per line.
+    Each line is split once; its kind and fields are read off the parts.
     """
     if rules == "sizes":
         text = strip_ws(F.col("line"))
@@ -84,27 +104,22 @@ def classify_host_lines(lines: DataFrame, rules: str = "sizes") -> DataFrame:
     else:
         raise ValueError(f"unknown rule set {rules!r}")
     texts = lines.select("line_id", "file_name", computed_once(F.when(gate, text)).alias("_text"))
-    t = F.col("_text")
-    matched = texts.select(
-        "line_id",
-        "file_name",
-        computed_once(F.when(t.rlike(QUEUE_LINE), _groups(t, QUEUE_LINE, 5))).alias("_q"),
-        computed_once(F.when(~t.rlike(QUEUE_LINE) & t.rlike(HOST_LINE), _groups(t, HOST_LINE, 3))).alias("_h"),
-        F.regexp_extract(t, r"^(\d+)", 1).alias("ts_text"),
-    )
-    q, h = F.col("_q"), F.col("_h")
-    return matched.select(
+    split = texts.select("line_id", "file_name", computed_once(line_fields(F.col("_text"))).alias("_f"), _leading_digits(F.col("_text")).alias("ts_text"))
+    f = F.col("_f")
+    kinds = split.select("*", computed_once(line_kind(f)).alias("kind"))
+    of_host, of_queue = F.col("kind") == "host", F.col("kind") == "queue"
+    return kinds.select(
         "line_id",
         "file_name",
         src_month_of(F.col("file_name")).alias("src_month"),
-        F.when(q.isNotNull(), F.lit("queue")).when(h.isNotNull(), F.lit("host")).alias("kind"),
+        "kind",
         F.coalesce(F.col("ts_text"), F.lit("")).alias("ts_text"),
         to_bigint_digits(F.col("ts_text")).alias("timestamp"),
-        F.get(h, 1).alias("hostname"),
-        to_bigint_digits(F.get(h, 2)).alias("ncpu"),
-        F.get(q, 1).alias("queue"),
-        to_bigint_digits(F.get(q, 3)).alias("cores_util"),
-        to_bigint_digits(F.get(q, 4)).alias("cores_total"),
+        F.when(of_host, f["name"]).alias("hostname"),
+        F.when(of_host, to_bigint_digits(_leading_digits(f["fourth"]))).alias("ncpu"),
+        F.when(of_queue, f["name"]).alias("queue"),
+        F.when(of_queue, to_bigint_digits(F.get(f["slots"], 1))).alias("cores_util"),
+        F.when(of_queue, to_bigint_digits(_leading_digits(F.get(f["slots"], 2)))).alias("cores_total"),
     )
 
 
@@ -314,8 +329,8 @@ def host_log_line_kinds(lines: DataFrame) -> DataFrame:
     and tabs and wants exact architecture, queue type and slot triple.
     Kinds are host, queue or other; all three come from one projection.
     """
-    sizes = _pattern_kind(strip_ws(F.col("line")))
-    usage = F.when(~F.col("line").rlike(r"^\s"), _pattern_kind(F.col("line")))
+    sizes = line_kind(line_fields(strip_ws(F.col("line"))))
+    usage = F.when(~F.col("line").rlike(r"^\s"), line_kind(line_fields(F.col("line"))))
     tokenized = lines.select(
         "line_id",
         "file_name",

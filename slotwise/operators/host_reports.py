@@ -14,7 +14,7 @@ from slotwise.functions.numbers import memory_gib, to_bigint_digits
 from slotwise.functions.text import field, rstrip_ws, strip_ws, whitespace_split
 from slotwise.functions.time import epoch_to_date, src_month_of
 from slotwise.operators.barriers import computed_once
-from slotwise.operators.host_logs import QUEUE_LINE, carry_host
+from slotwise.operators.host_logs import carry_host, line_fields, line_kind
 from slotwise.operators.joins import enrich_with_catalog
 from slotwise.operators.ordered import carry_last
 
@@ -123,8 +123,8 @@ def arch_slot_share(lines: DataFrame, lines_per_segment: int = 1 << 20) -> DataF
     latest host line before them by the outage rule; a host line's used
     slots are the sum over its queue lines.
     """
-    stripped = strip_ws(F.col("line"))
-    is_queue = stripped.rlike(QUEUE_LINE)
+    fields = line_fields(strip_ws(F.col("line")))
+    is_queue = line_kind(fields) == "queue"
     hosts = host_polls(lines).select(
         "line_id", "file_name", F.lit("host").alias("kind"), "t", "hostname", "arch", "ncpu",
         F.lit(None).cast("bigint").alias("used"),
@@ -137,7 +137,7 @@ def arch_slot_share(lines: DataFrame, lines_per_segment: int = 1 << 20) -> DataF
         F.lit(None).cast("string").alias("hostname"),
         F.lit(None).cast("string").alias("arch"),
         F.lit(None).cast("bigint").alias("ncpu"),
-        to_bigint_digits(F.regexp_extract(stripped, QUEUE_LINE, 4)).alias("used"),
+        to_bigint_digits(F.get(fields["slots"], 1)).alias("used"),
     )
     # A line that is a queue line is never a host line.
     hosts = hosts.join(queues.select("line_id", "file_name"), ["line_id", "file_name"], "left_anti")
@@ -225,18 +225,13 @@ def host_queue_membership(inventory: DataFrame) -> DataFrame:
 def host_memory_usage(inventory: DataFrame) -> DataFrame:
     """Per host and date: memory size and peak and mean memory in use (GiB).
 
-    `inventory` must carry `host_line_id`; each host line counts once however
-    many queue rows repeat its fields.
+    A host line counts once, by its time, host and memory fields, however many
+    queue rows repeat them and however often the line was written.
     """
     host_rows = (
         inventory.where(F.col("host_line_id").isNotNull())
-        .groupBy("host_line_id")
-        .agg(
-            F.first("time").alias("time"),
-            F.first("host").alias("host"),
-            F.first("MEMTOT").alias("MEMTOT"),
-            F.first("MEMUSE").alias("MEMUSE"),
-        )
+        .select("time", "host", "MEMTOT", "MEMUSE")
+        .distinct()
         .where(F.col("time").rlike(r"^[0-9]+\z"))
     )
     return (

@@ -70,7 +70,7 @@ NAMES = (
 )
 
 # Statements embedded by others; they state no job's result on their own.
-PARTS = ("queue_lines_parsed", "queue_samples_once", "host_inventory_rows", "host_poll_lines")
+PARTS = ("host_line_fields", "queue_lines_parsed", "queue_samples_once", "host_inventory_rows", "host_poll_lines")
 
 
 def statement(name: str) -> str:

@@ -1,6 +1,6 @@
 -- Per host and date: memory size and highest and mean memory in use, in GiB.
 WITH host_rows AS (
-    SELECT DISTINCT host_line_id, time, host, MEMTOT, MEMUSE FROM ({host_inventory_rows})
+    SELECT DISTINCT time, host, MEMTOT, MEMUSE FROM ({host_inventory_rows})
     WHERE regexp_full_match(time, '[0-9]+')
 ), sized AS (
     SELECT host, DATE '1970-01-01' + CAST(floor(CAST(time AS DOUBLE) / 86400) AS INTEGER) AS date,
