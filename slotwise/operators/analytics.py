@@ -7,116 +7,35 @@ together; `host_usage_profile_clusters` groups hosts by the shape of their
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from slotwise.operators.queue_reports import group_day_usage
 
-# Groups come from the hand-kept catalog, so their number stays small; the
-# per-partition sums below are square in it.
-MAX_GROUPS = 5000
-
-_PAIR_SUMS = T.StructType(
-    [
-        T.StructField("a", T.IntegerType()),
-        T.StructField("b", T.IntegerType()),
-        T.StructField("n", T.DoubleType()),
-        T.StructField("sx", T.DoubleType()),
-        T.StructField("sy", T.DoubleType()),
-        T.StructField("sxx", T.DoubleType()),
-        T.StructField("syy", T.DoubleType()),
-        T.StructField("sxy", T.DoubleType()),
-    ]
-)
-
-
-def _pair_sums(n_groups: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Sums over the dates both groups of a pair report, accumulated as
-        # matrix products over this partition's dates.
-        n = np.zeros((n_groups, n_groups))
-        sx = np.zeros((n_groups, n_groups))
-        sxx = np.zeros((n_groups, n_groups))
-        sxy = np.zeros((n_groups, n_groups))
-        for batch in batches:
-            y = np.vstack(batch["y"].map(lambda v: np.asarray(v, dtype=float)).to_numpy()) if len(batch) else None
-            if y is None:
-                continue
-            mask = (~np.isnan(y)).astype(float)
-            y0 = np.nan_to_num(y)
-            n += mask.T @ mask
-            sx += y0.T @ mask
-            sxx += (y0 * y0).T @ mask
-            sxy += y0.T @ y0
-        a, b = np.nonzero(np.triu(n, k=1))
-        yield pd.DataFrame(
-            {
-                "a": a.astype("int32"),
-                "b": b.astype("int32"),
-                "n": n[a, b],
-                "sx": sx[a, b],
-                "sy": sx[b, a],
-                "sxx": sxx[a, b],
-                "syy": sxx[b, a],
-                "sxy": sxy[a, b],
-            }
-        )
-
-    return run
-
 
 def group_usage_correlation(daily: DataFrame, min_days: int = 20, min_abs_r: float = 0.8) -> DataFrame:
     """Pairs of groups whose daily used slots rise and fall together.
 
-    Each date becomes one row holding every group's value; each partition
-    sums, for every pair of groups, the counts and (cross) products over the
-    dates both report, and a shuffle adds the partial sums per pair.  No
-    row per (date, pair) is ever formed.  Pearson's r follows from the sums.
+    The days of two groups meet in a join on the date.  A pair needs
+    `min_days` common days, on which neither group's usage is constant.
     """
     points = group_day_usage(daily)
-    spark = daily.sparkSession
-    groups = sorted(r["queuetotal"] for r in points.select("queuetotal").distinct().collect())
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"{len(groups)} queue groups exceed the supported {MAX_GROUPS}")
-    if len(groups) < 2:
-        return spark.createDataFrame([], "group_a string, group_b string, n_days bigint, r double")
-    index = spark.createDataFrame(list(enumerate(groups)), "i int, queuetotal string")
-    slots = [F.lit(None).cast("double")] * len(groups)
-    per_date = (
-        points.join(F.broadcast(index), "queuetotal")
-        .groupBy("date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("i", "y"))).alias("_m"))
-        .select(F.array(*[F.coalesce(F.col("_m")[i], slots[i]) for i in range(len(groups))]).alias("y"))
-    )
-    sums = (
-        per_date.mapInPandas(_pair_sums(len(groups)), _PAIR_SUMS)
-        .groupBy("a", "b")
-        .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    )
-    var_a = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
-    var_b = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
-    tiny_a = var_a <= F.lit(1e-12) * F.greatest(F.col("sxx"), F.lit(1.0))
-    tiny_b = var_b <= F.lit(1e-12) * F.greatest(F.col("syy"), F.lit(1.0))
-    scored = (
-        sums.where((F.col("n") >= min_days))
-        .where(~tiny_a & ~tiny_b)
-        .withColumn("r", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
-        .where(F.abs("r") >= min_abs_r)
-    )
-    names_a = index.select(F.col("i").alias("a"), F.col("queuetotal").alias("group_a"))
-    names_b = index.select(F.col("i").alias("b"), F.col("queuetotal").alias("group_b"))
+    one = points.select("date", F.col("queuetotal").alias("group_a"), F.col("y").alias("_a"))
+    other = points.select("date", F.col("queuetotal").alias("group_b"), F.col("y").alias("_b"))
     return (
-        scored.join(F.broadcast(names_a), "a")
-        .join(F.broadcast(names_b), "b")
-        .select("group_a", "group_b", F.col("n").cast("bigint").alias("n_days"), "r")
+        one.join(other, "date")
+        .where(F.col("group_a") < F.col("group_b"))
+        .groupBy("group_a", "group_b")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.try_divide(F.covar_pop("_a", "_b"), F.stddev_pop("_a") * F.stddev_pop("_b")).alias("r"),
+            ((F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))).alias("_varies"),
+        )
+        .where(F.col("_varies") & (F.col("n_days") >= min_days) & (F.abs("r") >= min_abs_r))
+        .select("group_a", "group_b", "n_days", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), "r")).alias("r"))
     )
 
 

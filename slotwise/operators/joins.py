@@ -3,30 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slotwise.sources.catalog import catalog_columns
 
-# Largest catalog (in rows) that is shipped to every executor; a larger one
-# is joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after counting that it is small enough."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def enrich_with_catalog(samples: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
     """Attach `queuetotal` and `class_util` to samples by queue name.
 
     The match is exact text with NULL matching NULL.  A queue listed k times
     in the catalog gives k rows; with `how="left"` an unmatched sample keeps
     one row with NULL group and class, with `how="inner"` it is dropped.
+    Spark ships the catalog to every executor while it is below
+    `spark.sql.autoBroadcastJoinThreshold`.
     """
     cat = catalog_columns(catalog)
-    cat = bounded_broadcast(cat)
     joined = samples.join(cat, samples["queue"].eqNullSafe(cat["queuename"]), how)
     return joined.drop("queuename")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.numbers import to_bigint_digits
 from slotwise.functions.time import epoch_to_date, epoch_to_timestamp
-from slotwise.operators.joins import bounded_broadcast
 from slotwise.operators.ordered import line_segment, previous_row, running_max_before
 from slotwise.sources.catalog import catalog_columns
 
@@ -36,7 +35,7 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
     by_name = Window.partitionBy("queuename")
     with_counts = cat.withColumn("n_same_name", F.count(F.lit(1)).over(by_name))
     joined = with_counts.join(
-        bounded_broadcast(mains), with_counts["queuetotal"] == mains["_main"], "left"
+        (mains), with_counts["queuetotal"] == mains["_main"], "left"
     )
     flags = F.array(
         F.when(F.col("queuename").isNull(), F.lit("null_name")),
@@ -78,7 +77,7 @@ def uncataloged_queues(queue_samples: DataFrame, host_samples: DataFrame, catalo
     Their usage silently drops out of every group report.  Source `q` is
     the queue logs, `h` the host logs.
     """
-    names = bounded_broadcast(catalog_columns(catalog).select(F.col("queuename").alias("_name")).distinct())
+    names = (catalog_columns(catalog).select(F.col("queuename").alias("_name")).distinct())
     seen = queue_samples.select(F.lit("q").alias("source"), "queue", "date").unionByName(
         host_samples.select(
             F.lit("h").alias("source"),
@@ -121,14 +120,14 @@ def late_log_lines(lines: DataFrame, lines_per_segment: int = 1 << 20) -> DataFr
     timed = (
         lines.select("file_name", "line_id", to_bigint_digits(first).alias("t"))
         .where(F.col("t").isNotNull())
-        .withColumn("_month", F.date_format(epoch_to_date(F.col("t").cast("double")), "yyMM"))
+        .withColumn("_month", F.date_format(epoch_to_date(F.col("t").cast("double")), "yyyyMM"))
     )
     with_prior = running_max_before(
         timed, ["file_name"], ["line_id"], "t", "_prior_max", line_segment("line_id", lines_per_segment)
     )
     return with_prior.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_timed"),
-        F.count_if(~F.coalesce(F.col("_month") == F.substring("file_name", 1, 4), F.lit(False))).alias(
+        F.count_if(~F.coalesce(F.col("_month") == F.concat(F.lit("20"), F.substring("file_name", 1, 4)), F.lit(False))).alias(
             "n_other_month"
         ),
         F.count_if(F.col("t") < F.col("_prior_max")).alias("n_backwards"),

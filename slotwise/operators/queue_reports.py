@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.time import epoch_to_date, epoch_to_hour
-from slotwise.operators.joins import bounded_broadcast, enrich_with_catalog
+from slotwise.operators.joins import enrich_with_catalog
 from slotwise.operators.ordered import previous_row
 from slotwise.operators.trend import fold_group_suffix
 
@@ -100,7 +100,7 @@ def main_vs_member_usage(enriched: DataFrame) -> DataFrame:
         .groupBy("date", "epoch_s", "queuetotal")
         .agg(
             F.sum(F.when(_is_main(), F.col("cores_util"))).alias("main_used"),
-            F.sum(F.when(~_is_main(), F.col("cores_util"))).alias("member_used"),
+            F.sum(F.when(~F.coalesce(_is_main(), F.lit(False)), F.col("cores_util"))).alias("member_used"),
         )
         .where(F.col("main_used").isNotNull() & F.col("member_used").isNotNull())
     )
@@ -257,7 +257,7 @@ def groups_without_main_queue(daily: DataFrame, catalog: DataFrame) -> DataFrame
         )
         .where(F.col("days_without") > 0)
     )
-    names = bounded_broadcast(
+    names = (
         catalog.select(F.col("queuename").alias("_name")).where(F.col("_name").isNotNull()).distinct()
     )
     return (

@@ -6,8 +6,8 @@ lines of one file (gaps allowed); `file_name` is `YYMM.q` or `YYMM.h`.
 
 from __future__ import annotations
 
-import datetime as _dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +23,7 @@ LINES_SCHEMA = T.StructType(
 
 def months_in_range(start_ym: str, end_ym: str) -> list[str]:
     """`YYMM` keys of the inclusive month range; empty when reversed."""
-    start = _dt.datetime.strptime(start_ym, "%Y-%m")
-    end = _dt.datetime.strptime(end_ym, "%Y-%m")
-    months = []
-    year, month = start.year, start.month
-    while (year, month) <= (end.year, end.month):
-        months.append(f"{year % 100:02d}{month:02d}")
-        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
-    return months
+    return list(pd.period_range(start_ym, end_ym, freq="M").strftime("%y%m"))
 
 
 def file_names_in_range(start_ym: str, end_ym: str, ext: str) -> list[str]:
