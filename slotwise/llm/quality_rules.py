@@ -47,19 +47,24 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a 3-word window that the text holds twice or more."""
     windows = F.transform(
-        F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")),
+        F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))
     )
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(x: Column, k: Column) -> Column:
-            same = lambda other: F.coalesce(F.get(ordered, other)["h"] == x["h"], F.lit(False))
-            return same(k - 1) | same(k + 1)
+    def covered(hashes: Column) -> Column:
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
-        starts = F.filter(ordered, has_twin)
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
+        def repeated(ordered: Column) -> Column:
+            def has_twin(x: Column, k: Column) -> Column:
+                same = lambda other: F.coalesce(F.get(ordered, other)["h"] == x["h"], F.lit(False))
+                return same(k - 1) | same(k + 1)
 
-    return bind(F.sort_array(windows), repeated)
+            starts = F.filter(ordered, has_twin)
+            return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
+
+        # Most texts repeat no window, which a set tells without sorting.
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(bind(placed, repeated))
+
+    return bind(windows, covered)
 
 
 def text_measures(text: Column) -> Column:
