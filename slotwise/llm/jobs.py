@@ -44,7 +44,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is used so that half of all tokens meet the target weights."""
     mixed = mixing.mix(table(spark, tables_dir, "documents"), domain_of_source(), TARGETS)
-    return mixed.select("doc_id", "mix.*")
+    return mixed.select("doc_id", "mix.domain", "mix.language", "mix.source", "mix.copies")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,10 @@ class Targets:
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    """The number of words of `text`, parted by ASCII white space; 0 for null."""
+    # With white space before and a word after the text, its ends need no care.
+    framed = F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ."))
+    return (F.size(F.split(framed, r"\s+")) - 2).cast("long")
 
 
 def allot(leaves: DataFrame, targets: Targets, budget_share: float, max_epochs: int) -> DataFrame:
@@ -73,6 +76,31 @@ def allot(leaves: DataFrame, targets: Targets, budget_share: float, max_epochs:
     return nodes.select(*LEVELS, "tokens", "documents", "budget")
 
 
+def _draw(epochs: Column, mark: Column) -> Column:
+    """A document's place in the order of the epoch after `epochs` whole ones."""
+    return F.xxhash64(epochs, mark)
+
+
+def last_draws(rows: DataFrame) -> DataFrame:
+    """`leaf, last`: the last draw whose documents, with all before it, fit into the leaf's `rest`.
+
+    `rows` has `leaf, tokens, mark` of each document and `epochs, rest, runs`
+    of its leaf.  The order is cut into runs that are summed first; only the
+    run in which the tokens end is sorted, so no task sorts a whole source.
+    """
+    draw = _draw(F.col("epochs"), F.col("mark"))
+    run = F.least(F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("runs")).cast("int"), F.col("runs") - 1)
+    placed = rows.withColumn("draw", draw).withColumn("run", run).select("leaf", "run", "draw", "tokens", "rest")
+    runs = placed.groupBy("leaf", "run", "rest").agg(F.sum("tokens").alias("held"), F.max("draw").alias("draw"))
+    runs = runs.withColumn("upto", F.sum("held").over(Window.partitionBy("leaf").orderBy("run")))
+    whole = runs.where(F.col("upto") <= F.col("rest")).select("leaf", "draw")
+    before = F.col("upto") - F.col("held")
+    ending = runs.where((F.col("upto") > F.col("rest")) & (before <= F.col("rest"))).select("leaf", "run", before.alias("before"))
+    within = F.sum("tokens").over(Window.partitionBy("leaf", "run").orderBy("draw"))
+    partly = placed.join(ending, ["leaf", "run"]).withColumn("upto", F.col("before") + within).where(F.col("upto") <= F.col("rest"))
+    return whole.unionByName(partly.select("leaf", "draw")).groupBy("leaf").agg(F.max("draw").alias("last"))
+
+
 def mix(
     docs: DataFrame,
     domain: Column,
@@ -89,44 +117,28 @@ def mix(
     `copies` is how often the document is to be used; 0 leaves it out.  The
     budget is `budget_share` of all tokens (white-space separated words).
     Null names of a level form a branch of their own.  Texts without words
-    cost nothing and follow their place in the order.  Repeated rows are
-    separate documents.  A column named `mix` in the input is replaced.
+    cost nothing and follow their place in the order.  Repeated rows count
+    each and get equal results.  A column named `mix` in the input is replaced.
     """
-    tokens = word_count(F.col(text))
-    leaf = F.struct(domain.alias("domain"), F.col(language).alias("language"), F.col(source).alias("source"), tokens.alias("tokens"))
-    marked = docs.withColumn("mix", leaf)
-    leaves = marked.groupBy(*[F.col(f"mix.{x}").alias(x) for x in LEVELS]).agg(
-        F.sum("mix.tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")
-    )
+    names = [name for name in docs.columns if name != "mix"]
+    levels = [domain.alias("domain"), F.col(language).alias("language"), F.col(source).alias("source")]
+    # JSON leaves null names out, so they differ from empty ones.
+    leaf = F.to_json(F.struct(*levels)).alias("leaf")
+    mark = F.xxhash64(F.lit(seed), *[F.col(name) for name in names]).alias("mark")
+    marked = docs.withColumn("mix", F.struct(*levels, leaf, word_count(F.col(text)).alias("tokens"), mark))
+    rows = stored(marked.select("mix.*"), "mix-tokens")
+    leaves = rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents"))
     budgets = allot(leaves, targets, budget_share, max_epochs)
     budgets = stored(
         budgets.withColumn("epochs", F.floor(F.col("budget") / F.greatest("tokens", F.lit(1))).cast("int"))
         .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
-        .withColumn("runs", F.ceil(F.col("documents") / RUN).cast("int")),
+        .withColumn("runs", F.ceil(F.col("documents") / RUN).cast("int"))
+        .select(F.to_json(F.struct(*LEVELS)).alias("leaf"), "epochs", "rest", "runs"),
         "mix-budgets",
     )
-    plan = budgets.select(F.struct(*LEVELS).alias("plan_leaf"), "epochs", "rest", "runs")
-    # One row per source: adaptive execution broadcasts it where it is small.
-    placed = (
-        marked.withColumn("leaf", F.struct(*[F.col(f"mix.{x}").alias(x) for x in LEVELS]))
-        .join(plan, F.col("leaf").eqNullSafe(F.col("plan_leaf")))
-    )
-    keys = [F.col(name) for name in docs.columns if name != "mix"]
-    draw = F.xxhash64(F.lit(seed), F.col("epochs"), *keys)
-    placed = placed.withColumn("draw", draw).withColumn(
-        "run", F.least(F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("runs")).cast("int"), F.col("runs") - 1)
-    )
-    # The order's runs are summed first, so that no task sorts a whole source.
-    ahead = Window.partitionBy("leaf").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        placed.groupBy("leaf", "run")
-        .agg(F.sum("mix.tokens").alias("run_tokens"))
-        .select("leaf", "run", F.coalesce(F.sum("run_tokens").over(ahead), F.lit(0)).alias("before"))
-    )
-    placed = placed.join(before.select(F.col("leaf").alias("l"), F.col("run").alias("r"), "before"), F.col("leaf").eqNullSafe(F.col("l")) & (F.col("run") == F.col("r")))
-    within = Window.partitionBy("leaf", "run").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    taken = (F.col("before") + F.sum("mix.tokens").over(within) <= F.col("rest")).cast("int")
-    return placed.withColumn("taken", taken).select(
-        *keys,
-        F.struct("mix.domain", "mix.language", "mix.source", "mix.tokens", (F.col("epochs") + F.col("taken")).alias("copies")).alias("mix"),
-    )
+    cuts = last_draws(rows.select("leaf", "tokens", "mark").join(budgets, "leaf"))
+    # One row per source, so the documents themselves need no shuffle.
+    plan = stored(budgets.join(cuts, "leaf", "left").select("leaf", "epochs", "last"), "mix-plan")
+    taken = F.coalesce(_draw(plan["epochs"], marked["mix"]["mark"]) <= plan["last"], F.lit(False)).cast("int")
+    chosen = F.struct(*[marked["mix"][x].alias(x) for x in (*LEVELS, "tokens")], (plan["epochs"] + taken).alias("copies"))
+    return marked.join(plan, marked["mix"]["leaf"] == plan["leaf"]).select(*[marked[name] for name in names], chosen.alias("mix"))

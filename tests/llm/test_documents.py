@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.html_text import extract
 from slotwise.llm.license_scan import scan_licenses
-from slotwise.llm.mixing import Targets, mix
+from slotwise.llm.mixing import Targets, last_draws, mix, word_count
 from slotwise.llm.packing import best_fit_decreasing, pack
 from slotwise.llm.quality_rules import judge
 from tests.llm.rows import documents, texts
@@ -45,6 +45,26 @@ def test_licenses(spark):
     assert (found[7].base_labels, found[7].labels) == ("", "mit-notice") and 0.8 <= found[7].score < 1
 
 
+def test_word_count(spark):
+    rows = [(t, len([w for w in re.split(r"[ \t-\r]+", t or "") if w])) for t in (None, "", " \n", "a", " a\tb ", "a\u00a0b c", "x\x0by\x0cz\r\n.")]
+    assert spark.createDataFrame(rows, "t string, n long").where(word_count(F.col("t")) != F.col("n")).count() == 0
+
+
+def test_last_draws_ends_each_source_at_its_tokens(spark):
+    """Many runs per source, and one run, take the same documents as a running sum over all."""
+    rows = [(f"s{i % 3}", i % 7, i, 0, 200.0 * (i % 3), runs) for i in range(600) for runs in (1, 40)]
+    for runs in (1, 40):
+        table = spark.createDataFrame([r for r in rows if r[5] == runs], "leaf string, tokens long, mark long, epochs int, rest double, runs int")
+        found = {r.leaf: r.last for r in last_draws(table).collect()}
+        for leaf in ("s0", "s1", "s2"):
+            drawn = table.where(F.col("leaf") == leaf).select(F.xxhash64("epochs", "mark").alias("d"), "tokens", "rest").orderBy("d").collect()
+            total, last = 0, None
+            for r in drawn:
+                total += r.tokens
+                last = r.d if total <= r.rest else last
+            assert found.get(leaf) == last
+
+
 def test_mixing_meets_weights(spark):
     rows = [(i, "w " * 10, "en", "a" if i < 600 else "b") for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
