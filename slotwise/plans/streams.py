@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.plans import inputs
 from slotwise.session import run_dir
+from slotwise.sources.tables import VersionedTable
 from slotwise.streaming import host_streams as hs
 from slotwise.streaming import queue_streams as qs
 
@@ -38,7 +39,7 @@ def queue_samples_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def queue_reject_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "reject-counts-stream")
     qs.start_reject_counts(_queue_stream(spark, tables_dir), out, ckpt, ONCE).awaitTermination()
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).read()
 
 
 def queue_daily_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def queue_daily_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     qs.start_daily_usage(
         _queue_stream(spark, tables_dir), inputs.catalog(spark, tables_dir), out, ckpt, ONCE
     ).awaitTermination()
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).read()
 
 
 def group_saturation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,13 +55,13 @@ def group_saturation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     qs.start_hourly_usage(
         _queue_stream(spark, tables_dir), inputs.catalog(spark, tables_dir), out, ckpt, ONCE
     ).awaitTermination()
-    return qs.saturation_alerts(spark.read.parquet(out))
+    return qs.saturation_alerts(VersionedTable(spark, out).read())
 
 
 def poll_utilization_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "poll-utilization-stream")
     qs.start_poll_utilization(_queue_stream(spark, tables_dir), out, ckpt, ONCE).awaitTermination()
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).read()
 
 
 def _host_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,10 +71,10 @@ def _host_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "host-usage-stream")
     hs.start_host_usage(_host_stream(spark, tables_dir), out, ckpt, ONCE).awaitTermination()
-    return spark.read.parquet(out).select("src_month", "line_id", "timestamp", "hostname", "ncpu", "total_used")
+    return VersionedTable(spark, out).read().select("src_month", "line_id", "timestamp", "hostname", "ncpu", "total_used")
 
 
 def host_down_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "host-down-stream")
     hs.start_host_down_alerts(_host_stream(spark, tables_dir), out, ckpt, ONCE).awaitTermination()
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).read()

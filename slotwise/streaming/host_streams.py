@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.operators import host_logs, host_reports
-from slotwise.sources.tables import publish_table
+from slotwise.sources.tables import VersionedTable, publish_table
 from slotwise.streaming.queue_streams import _exists, upsert_into
 
 _OPEN_HOST_COLUMNS = ("file_name", "line_id", "src_month", "ts_text", "timestamp", "hostname", "ncpu", "total_used")
@@ -34,12 +34,14 @@ def _previous_state(spark: SparkSession, state_dir: str, batch_id: int, schema:
     return spark.createDataFrame([], schema)
 
 
-def _host_usage_batch(out: str, state_dir: str):
+def _host_usage_batch(table: VersionedTable, state_dir: str):
     schema = (
         "file_name string, line_id bigint, src_month string, ts_text string, timestamp bigint, "
         "hostname string, ncpu bigint, total_used bigint"
     )
 
+    upsert = upsert_into(table, ["line_id"])
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         open_hosts = _previous_state(spark, state_dir, batch_id, schema)
@@ -61,7 +63,7 @@ def _host_usage_batch(out: str, state_dir: str):
         events = classified.withColumn("base_used", F.lit(0).cast("bigint")).unionByName(resumed)
         hosts = events.where(F.col("kind") == "host").select("file_name", "line_id", "ts_text")
         usage = host_logs.host_usage_of_classified(events).join(hosts, "line_id").persist()
-        upsert_into(out, ["line_id"])(usage.drop("file_name", "ts_text"), batch_id)
+        upsert(usage.drop("file_name", "ts_text"), batch_id)
         # The newest host line of each file stays open; max_by combines
         # map-side, so a file with many host lines loads no single task.
         newest = (
@@ -86,7 +88,7 @@ def start_host_usage(lines: DataFrame, out: str, checkpoint: str, trigger: dict)
     state_dir = os.path.join(checkpoint, "open_hosts")
     return (
         lines.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_host_usage_batch(out, state_dir))
+        .foreachBatch(_host_usage_batch(VersionedTable(lines.sparkSession, out), state_dir))
         .trigger(**trigger)
         .start()
     )
@@ -96,7 +98,7 @@ def start_host_usage(lines: DataFrame, out: str, checkpoint: str, trigger: dict)
 ANCHOR_LOOKBACK_DAYS = 7
 
 
-def _down_alerts_batch(out: str, polls_dir: str, min_polls: int):
+def _down_alerts_batch(table: VersionedTable, polls_dir: str, min_polls: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = (
@@ -142,16 +144,14 @@ def _down_alerts_batch(out: str, polls_dir: str, min_polls: int):
             .agg(F.max("down").alias("down"))
         )
         runs = host_reports.outage_runs(tail, min_polls)
-        if _exists(spark, out):
-            old = spark.read.parquet(out)
+        merged, old = runs, table.read()
+        if old is not None:
             stale = old.join(touched, "hostname").where(
                 F.col("_anchor").isNull() | (F.col("start_t") > F.col("_anchor"))
             )
             kept = old.join(stale.select("hostname", "start_t"), ["hostname", "start_t"], "left_anti")
             merged = kept.unionByName(runs)
-        else:
-            merged = runs
-        publish_table(merged, out)
+        table.replace(merged)
 
     return run
 
@@ -169,7 +169,7 @@ def start_host_down_alerts(
     polls_dir = os.path.join(checkpoint, "polls")
     return (
         lines.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_down_alerts_batch(out, polls_dir, min_polls))
+        .foreachBatch(_down_alerts_batch(VersionedTable(lines.sparkSession, out), polls_dir, min_polls))
         .trigger(**trigger)
         .start()
     )

@@ -4,8 +4,8 @@ Each `start_*` function takes a streaming lines DataFrame (see
 `read_lines_stream`), an output folder and a checkpoint folder, and returns
 the running `StreamingQuery`.  Aggregates run in update mode: every
 micro-batch hands over the groups it changed, and `upsert_into` replaces
-exactly those rows of the stored table.  Replaying a batch after a restart
-writes the same rows again, so the table ends up the same.
+exactly those rows of the stored `VersionedTable`.  Replaying a batch after a
+restart writes the same rows again, so the table ends up the same.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from slotwise.operators import daily as daily_ops
 from slotwise.operators import queue_logs, queue_reports
 from slotwise.operators.joins import enrich_with_catalog
 from slotwise.sources.lines import LINES_SCHEMA
-from slotwise.sources.tables import publish_table
+from slotwise.sources.tables import VersionedTable
 
 WINDOW_S = 600
 SATURATION = 0.95
@@ -49,20 +49,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def upsert_into(store: str, keys: list[str]):
+def upsert_into(table: VersionedTable, keys: list[str]):
     """A foreachBatch function replacing the stored rows of the batch's keys."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         fresh = batch.persist()
-        if _exists(spark, store):
-            old = spark.read.parquet(store)
+        merged, old = fresh, table.read()
+        if old is not None:
             match = reduce(lambda a, b: a & b, [old[k].eqNullSafe(fresh[k]) for k in keys])
-            kept = old.join(fresh, match, "left_anti")
-            merged = kept.unionByName(fresh.select(*old.columns))
-        else:
-            merged = fresh
-        publish_table(merged, store)
+            merged = old.join(fresh, match, "left_anti").unionByName(fresh.select(*old.columns))
+        table.replace(merged)
         fresh.unpersist()
 
     return run
@@ -72,7 +68,7 @@ def _start_upsert(rows: DataFrame, store: str, checkpoint: str, keys: list[str],
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_into(store, keys))
+        .foreachBatch(upsert_into(VersionedTable(rows.sparkSession, store), keys))
         .trigger(**trigger)
         .start()
     )

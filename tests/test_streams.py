@@ -11,12 +11,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from slotwise.operators import host_logs, host_reports, queue_logs, queue_reports
 from slotwise.operators import daily as daily_ops
 from slotwise.operators.joins import enrich_with_catalog
 from slotwise.plans import inputs
 from slotwise.sources.lines import LINES_SCHEMA
+from slotwise.sources.tables import VersionedTable
 from slotwise.streaming import host_streams, queue_streams
 
 CHUNKS = 4
@@ -48,7 +50,8 @@ def _run_twice(spark, tables_dir, table, start):
         _chunk_files(source, feed, table, upto)
         stream = queue_streams.read_lines_stream(spark, feed, name_glob=f"{table}-*.parquet", files_per_batch=1)
         start(stream, out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    stored = VersionedTable(spark, out).read()
+    return spark.read.parquet(out) if stored is None else stored
 
 
 ONCE = {"availableNow": True}
@@ -78,6 +81,44 @@ def test_reject_counts_stream(spark, tables_dir):
     _same(got, queue_logs.reject_counts(inputs.queue_lines(spark, tables_dir)))
 
 
+STORING = {
+    "reject_counts": ("queue_log_lines", lambda s, c, o, k: queue_streams.start_reject_counts(s, o, k, ONCE)),
+    "daily_usage": ("queue_log_lines", lambda s, c, o, k: queue_streams.start_daily_usage(s, c, o, k, ONCE)),
+    "hourly_usage": ("queue_log_lines", lambda s, c, o, k: queue_streams.start_hourly_usage(s, c, o, k, ONCE)),
+    "poll_utilization": ("queue_log_lines", lambda s, c, o, k: queue_streams.start_poll_utilization(s, o, k, ONCE)),
+    "host_usage": ("host_log_lines", lambda s, c, o, k: host_streams.start_host_usage(s, o, k, ONCE)),
+    "host_down_alerts": ("host_log_lines", lambda s, c, o, k: host_streams.start_host_down_alerts(s, o, k, ONCE)),
+}
+
+
+@pytest.mark.parametrize("job", STORING)
+def test_stop_while_storing_loses_no_rows(spark, tables_dir, monkeypatch, job):
+    """The second batch stops just before its table counts; a restart ends up as if it had not."""
+    table, start = STORING[job]
+    catalog = inputs.catalog(spark, tables_dir)
+    expected = _run_twice(spark, tables_dir, table, lambda s, o, k: start(s, catalog, o, k))
+    complete, calls = VersionedTable._complete, []
+
+    def stopping(self, version):
+        calls.append(version)
+        if len(calls) == 2:
+            raise OSError("stopped for the test")
+        complete(self, version)
+
+    monkeypatch.setattr(VersionedTable, "_complete", stopping)
+
+    def start_again(stream, out, checkpoint):
+        query = start(stream, catalog, out, checkpoint)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            query = start(stream, catalog, out, checkpoint)
+        return query
+
+    _same(_run_twice(spark, tables_dir, table, start_again), expected)
+    assert len(calls) > CHUNKS
+
+
 def test_daily_usage_stream(spark, tables_dir):
     catalog = inputs.catalog(spark, tables_dir)
     got = _run_twice(
