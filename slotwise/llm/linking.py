@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.common import stored
@@ -35,7 +35,18 @@ def components(links: DataFrame) -> DataFrame:
             return teams
 
 
-def linked_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several teams."""
+    mixed = members.groupBy("bucket").agg(F.min("team").alias("low"), F.max("team").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
+    return members.drop("size").join(mixed.select((F.col("bucket") + 0).alias("bucket"), "size"), "bucket")
+
+
+def linked_groups(
+    buckets: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    finer: Callable[[DataFrame], DataFrame] | None = None,
+    fits: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """`item, team` for every item with a similar one in a shared bucket.
 
     `buckets` holds `bucket, item`; `similar` keeps those of the pairs `a, b`
@@ -43,6 +54,9 @@ def linked_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame])
     most buckets, which joins a family of copies at once.  Where a bucket still
     holds several teams, ever more of its items are compared with those of
     other teams, at last all of them; so no link between teams is missed.
+    `finer` may give these items (`item`) new, smaller buckets first, in which
+    all similar ones among them still meet, and a column `about` from which
+    `fits` tells whether two items can be alike at all.
     """
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     # Computed keys give the aggregated side its own exchange, so a large bucket can be split.
@@ -61,11 +75,14 @@ def linked_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame])
             compared *= 8
             place = F.abs(F.xxhash64("bucket", "item") % 1_000_003) / 1_000_003
             hubs = members.where(place * F.col("size") < compared if compared < largest else F.lit(True)).select(
-                "bucket", F.col("item").alias("hub"), F.col("team").alias("hub_team")
+                "bucket", F.col("item").alias("hub"), F.col("team").alias("hub_team"), *([F.col("about").alias("hub_about")] if finer else [])
             )
+        apart = F.col("team") != F.col("hub_team")
+        if finer and compared > 1:
+            apart &= fits(F.col("about"), F.col("hub_about"))
         pairs = (
             members.join(hubs, "bucket")
-            .where(F.col("team") != F.col("hub_team"))
+            .where(apart)
             .select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b"))
             .distinct()
         )
@@ -73,7 +90,9 @@ def linked_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame])
         links = found if links is None else links.unionByName(found)
         teams = components(links)
         renamed = members.drop("team").join(teams, "item", "left").withColumn("team", F.coalesce("team", "item"))
-        mixed = renamed.groupBy("bucket").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low < high")
-        members = stored(renamed.join(mixed.select((F.col("bucket") + 0).alias("bucket")), "bucket"), "bucket-members")
+        members = stored(_mixed(renamed), "bucket-members")
+        if finer and compared == 1:
+            rest = members.select("item", "team").distinct()
+            members = stored(_mixed(finer(rest.select("item")).join(rest, "item")), "bucket-members")
         largest = members.agg(F.max("size")).first()[0]
     return teams if teams is not None else members.select("item", "team")

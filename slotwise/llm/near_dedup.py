@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm import texthash
@@ -106,6 +106,40 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for item, packed in zip(batch.column(0).to_numpy(), batch.column(1)):
+            units = np.frombuffer(packed.as_buffer(), np.uint32).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(units), item)), pa.array(np.full(len(units), len(units))), pa.array(units)], ["item", "held", "unit"])
+
+
+def rare_units(sets: DataFrame) -> DataFrame:
+    """`bucket, item, about`: the rarest fifth of each item's units, and one more.
+
+    `sets` has `item, units`.  Two sets with a similarity of 0.8 or more have
+    at least one of these in common, as both leave out fewer units than they
+    share.  Texts that only have frequent passages in common share none.
+    """
+    units = sets.select("item", "units").mapInArrow(_listed, "item long, held long, unit long")
+    shared = units.groupBy("unit").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select((F.col("unit") + 0).alias("unit"), "found")
+    own = Window.partitionBy("item")
+    # Units found once come first in the order, but nothing meets in them.
+    place = F.row_number().over(own.orderBy("found", "unit")) + F.col("held") - F.count(F.lit(1)).over(own)
+    first = F.col("held") - F.ceil(F.col("held") * LEAST - 1e-6) + 1
+    return units.join(shared, "unit").withColumn("place", place).where(F.col("place") <= first).select(
+        F.col("unit").alias("bucket"), "item", F.struct("place", "held").alias("about")
+    )
+
+
+def can_be_alike(one: Column, other: Column) -> Column:
+    """Whether two sets can reach the similarity if this is the first unit that they share.
+
+    They then share at most this one and those that follow it in both.
+    """
+    most = 1 + F.least(one["held"] - one["place"], other["held"] - other["place"])
+    return most >= LEAST / (1 + LEAST) * (one["held"] + other["held"]) - 1e-6
+
+
 def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the group of near copies that it belongs to.
 
@@ -141,7 +175,7 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         other = sets.select(F.col("item").alias("b"), F.col("units").alias("units_b"))
         return pairs.join(one, "a").join(other, "b").select("a", "b", "units_a", "units_b").mapInArrow(_alike, "a long, b long")
 
-    teams = linked_groups(buckets, similar)
+    teams = linked_groups(buckets, similar, lambda items: rare_units(sets.join(items, "item", "left_semi")), can_be_alike)
     grouped = stored(rows.join(teams, "item", "left").select("row", "doc_id", F.coalesce("team", "item").alias("team")), "near-groups")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
     kept = grouped.groupBy("team").agg(F.min(order).alias("keep")).select((F.col("team") + 0).alias("team"), "keep")

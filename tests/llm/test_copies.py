@@ -4,9 +4,11 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from slotwise.llm.exact_dedup import exact_groups
 from slotwise.llm.line_dedup import drop_repeated_lines
-from slotwise.llm.near_dedup import near_groups
+from slotwise.llm.near_dedup import near_groups, rare_units
 from tests.llm.rows import documents, sentence, texts
 
 
@@ -65,3 +67,22 @@ def test_repeated_lines(spark):
     assert (found[2].text, found[2].n_lines) == ("", 1)
     assert found[3].n_removed in (0, 1)
     assert drop_repeated_lines(documents(spark, made).limit(0)).count() == 0
+
+
+def test_similar_sets_share_a_rare_unit(spark):
+    """Made-up sets with a large common part: every pair at 0.8 or more meets, others mostly do not."""
+    draw = np.random.default_rng(5)
+    sets = []
+    for i in range(60):
+        own = draw.integers(1000, 2**32, draw.integers(0, 40), dtype=np.uint32)
+        sets.append(np.unique(np.concatenate([np.arange(60, dtype=np.uint32), own])))
+        if i % 4 == 0:
+            sets.append(np.unique(np.concatenate([sets[-1][: len(sets[-1]) - i % 9], draw.integers(1000, 2**32, i % 5, dtype=np.uint32)])))
+    table = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(sets)], "item long, units binary")
+    buckets = {}
+    for r in rare_units(table).collect():
+        buckets.setdefault(r.bucket, set()).add(r.item)
+    meet = {(a, b) for found in buckets.values() for a in found for b in found if a < b}
+    alike = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))}
+    assert alike and alike <= meet
+    assert len(meet) < len(sets) * (len(sets) - 1) / 2
