@@ -64,7 +64,7 @@ def linked_groups(
     fame = members.groupBy("item").agg(F.sum(F.log("size")).alias("fame"))
     members = stored(members.join(fame, "item").withColumn("team", F.col("item")), "bucket-members")
     largest = members.agg(F.max("size")).first()[0]
-    links, teams, compared = None, None, 0
+    links, teams, compared, before = None, None, 0, 0
     while largest and compared < largest:
         if compared == 0:
             hubs = members.groupBy("bucket").agg(F.max(F.struct("fame", "item", "team")).alias("hub")).select(
@@ -72,9 +72,10 @@ def linked_groups(
             )
             compared = 1
         else:
-            compared *= 8
-            place = F.abs(F.xxhash64("bucket", "item") % 1_000_003) / 1_000_003
-            hubs = members.where(place * F.col("size") < compared if compared < largest else F.lit(True)).select(
+            # Items below `before` have met their whole buckets in an earlier turn.
+            before, compared = compared if compared > 1 else 0, compared * 8
+            place = F.abs(F.xxhash64("bucket", "item") % 1_000_003) / 1_000_003 * F.col("size")
+            hubs = members.where((place >= before) & ((place < compared) | F.lit(compared >= largest))).select(
                 "bucket", F.col("item").alias("hub"), F.col("team").alias("hub_team"), *([F.col("about").alias("hub_about")] if finer else [])
             )
         apart = F.col("team") != F.col("hub_team")
@@ -87,10 +88,12 @@ def linked_groups(
             .distinct()
         )
         found = stored(similar(pairs).select("a", "b"), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        teams = components(links)
-        renamed = members.drop("team").join(teams, "item", "left").withColumn("team", F.coalesce("team", "item"))
-        members = stored(_mixed(renamed), "bucket-members")
+        # Without new links the teams stay as they are.
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            teams = components(links)
+            renamed = members.drop("team").join(teams, "item", "left").withColumn("team", F.coalesce("team", "item"))
+            members = stored(_mixed(renamed), "bucket-members")
         if finer and compared == 1:
             rest = members.select("item", "team").distinct()
             members = stored(_mixed(finer(rest.select("item")).join(rest, "item")), "bucket-members")
