@@ -35,6 +35,20 @@ def components(links: DataFrame) -> DataFrame:
             return teams
 
 
+def _merged(teams: DataFrame, links: DataFrame) -> DataFrame:
+    """`teams` after joining those that the new links `a, b` connect.
+
+    Only the linked teams take part in the search, not all earlier links.
+    """
+    for end in ("a", "b"):
+        links = links.join(teams.select(F.col("item").alias(end), F.col("team").alias(f"team_{end}")), end, "left")
+    between = links.select(F.coalesce("team_a", "a").alias("a"), F.coalesce("team_b", "b").alias("b"))
+    tops = components(between)
+    added = tops.select("item").join(teams.select("item"), "item", "left_anti").select("item", F.col("item").alias("team"))
+    renamed = tops.select(F.col("item").alias("team"), F.col("team").alias("top"))
+    return stored(teams.unionByName(added).join(renamed, "team", "left").select("item", F.coalesce("top", "team").alias("team")), "teams")
+
+
 def _mixed(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several teams."""
     mixed = members.groupBy("bucket").agg(F.min("team").alias("low"), F.max("team").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
@@ -64,7 +78,7 @@ def linked_groups(
     fame = members.groupBy("item").agg(F.sum(F.log("size")).alias("fame"))
     members = stored(members.join(fame, "item").withColumn("team", F.col("item")), "bucket-members")
     largest = members.agg(F.max("size")).first()[0]
-    links, teams, compared, before = None, None, 0, 0
+    teams, compared, before = None, 0, 0
     while largest and compared < largest:
         if compared == 0:
             hubs = members.groupBy("bucket").agg(F.max(F.struct("fame", "item", "team")).alias("hub")).select(
@@ -89,9 +103,8 @@ def linked_groups(
         )
         found = stored(similar(pairs).select("a", "b"), "similar-pairs")
         # Without new links the teams stay as they are.
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            teams = components(links)
+        if teams is None or not found.isEmpty():
+            teams = components(found) if teams is None else _merged(teams, found)
             renamed = members.drop("team").join(teams, "item", "left").withColumn("team", F.coalesce("team", "item"))
             members = stored(_mixed(renamed), "bucket-members")
         if finer and compared == 1:
