@@ -106,9 +106,13 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         most = F.floor((1 - LEAST) * F.greatest(F.length("words_a"), F.length("words_b"))).cast("int")
         near = F.abs(F.length("words_a") - F.length("words_b")) <= most
         near = near & (F.bit_count(F.col("sim_a").bitwiseXOR(F.col("sim_b"))) <= MOST_BITS)
-        # The distance of texts further apart than the bound is -1.
-        distance = F.when(near, F.call_function("levenshtein", F.col("words_a"), F.col("words_b"), most))
-        return pairs.join(one, "a").join(other, "b").where(distance >= 0).select("a", "b")
+        # The distance of texts further apart than the bound is -1.  Its cost grows with the
+        # bound, so low ones come first: most lines that are alike differ in few places.
+        low, middle, full = [
+            F.call_function("levenshtein", F.col("words_a"), F.col("words_b"), bound) >= 0
+            for bound in (F.least(most, F.lit(16)), F.least(most, F.lit(128)), most)
+        ]
+        return pairs.join(one, "a").join(other, "b").where(F.when(near, low | middle | full)).select("a", "b")
 
     teams = linked_groups(buckets, similar).select(F.col("item").alias("content"), "team")
     groups = stored(distinct.join(teams, "content", "left").withColumn("team", F.coalesce("team", "content")), "line-groups")
