@@ -1,10 +1,12 @@
 """Remove lines that nearly repeat a line elsewhere in the corpus.
 
 Lines are normalised to their letters, so changed digits, case, punctuation or
-spacing leave equal lines.  SimHash finds lines with a few changed words: cut
-into five blocks, the hashes of lines that differ in up to three bits agree in
-two blocks at least.  Lines that share two blocks and differ in few bits are
-compared by edit distance, and one occurrence of each connected group stays.
+spacing leave equal lines.  Two kinds of buckets bring lines with small changes
+together.  SimHash cut into five blocks finds lines that differ in up to three
+bits, as two blocks at least agree.  A changed word in a short line changes more
+bits, but leaves stretches of characters as they were, so lines also meet in a
+sample of their character runs.  Lines that meet are compared by edit distance,
+and one occurrence of each connected group stays.
 """
 
 from __future__ import annotations
@@ -22,10 +24,13 @@ from slotwise.llm.common import stored
 from slotwise.llm.linking import linked_groups
 from slotwise.llm.texthash import U
 
-MIN_WORDS = 5
+# Shorter lines are only compared for equality, and SimHash needs some words.
+MIN_CHARS, MIN_WORDS = 9, 5
 LEAST = 0.8
-# Unrelated lines differ in about half of the 64 bits.
-MOST_BITS = 12
+# The most character runs of one length that are taken from a line.
+RUNS = 32
+# Lengths of runs, and the longest line that has them.  A change leaves shorter runs of a short line.
+RUN_LENGTHS = ((12, None), (6, 64), (4, 24))
 # First bit and width of each block of the 64-bit hash.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 PLACE = ("doc_id", "version", "line")
@@ -70,6 +75,58 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(content), pa.array(sim)], [*PLACE, "content", "sim"])
 
 
+def _sampled_runs(codes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to RUNS character runs of each text: its number, the run's hash and place.
+
+    Runs are dealt to RUNS lots by their hash and the least of each lot is
+    taken, so texts that have most runs in common also share samples.
+    """
+    hashes = texthash.windows(codes, size)
+    counts = np.maximum(np.diff(bounds) - size + 1, 0)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    place = texthash.ranks(owner)
+    hashes = hashes[bounds[owner] + place]
+    lot = owner * RUNS + (hashes % U(RUNS)).astype(np.int64)
+    hashes = texthash.mix(hashes + U(size))
+    least = np.full(len(counts) * RUNS, np.iinfo(U).max, U)
+    np.minimum.at(least, lot, hashes)
+    taken = np.flatnonzero(hashes == least[lot])
+    taken = taken[np.unique(lot[taken], return_index=True)[1]]
+    return owner[taken], hashes[taken], place[taken]
+
+
+def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items = batch.column(0).to_numpy()
+        for texts in texthash.blocks(batch.column(1)):
+            bounds = np.append(0, np.cumsum(texts.data & 0xC0 != 0x80))[texts.bounds]
+            codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+            codes = texthash.mix(codes.astype(U) + U(1))
+            length = np.diff(bounds)
+            for size, most in RUN_LENGTHS:
+                owner, hashes, place = _sampled_runs(codes, bounds, size)
+                if most:
+                    short = length[owner] <= most
+                    owner, hashes, place = owner[short], hashes[short], place[short]
+                columns = [hashes.view(np.int64), items[texts.first + owner], place.astype(np.int32), length[owner].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "item", "place", "length"])
+
+
+def _can_be_alike(one: Column, other: Column) -> Column:
+    """Whether lines that share a run at these places can be within the edit distance.
+
+    What stands before the run, and what follows it, differs at least by its length.
+    """
+    before = one["place"] - other["place"]
+    after = one["length"] - other["length"] - before
+    # SimHash buckets tell no places.
+    return F.coalesce(F.abs(before) + F.abs(after) <= _most_edits(one["length"], other["length"]), F.lit(True))
+
+
+def _most_edits(one: Column, other: Column) -> Column:
+    return F.floor((1 - LEAST) * F.greatest(one, other) + 1e-6).cast("int")
+
+
 def _blocks(sim: Column) -> Column:
     parts = [F.shiftrightunsigned(sim, first).bitwiseAND(F.lit((1 << width) - 1)) for first, width in BLOCKS]
     pairs = [F.shiftleft(F.shiftleft(parts[a], 13).bitwiseOR(parts[b]), 4).bitwiseOR(F.lit(n)) for n, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
@@ -80,11 +137,14 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """One row per document with its text less the lines that nearly repeat others.
 
     Two lines are alike when their normalised forms are equal, or when they
-    share two SimHash blocks, differ in at most 12 of its bits, and have an edit
-    distance of at most a fifth of the longer one.  Of connected lines the first stays, by `doc_id` (null last)
-    and place in the text.  Lines of under five words always stay.  Null
-    counts as empty text.  Rows equal in `doc_id` and text count as one
-    document and get equal results.  Other columns are ignored.
+    have an edit distance of at most a fifth of the longer one.  The distance is
+    only taken of lines with letters and at least nine characters, and only
+    where two share SimHash blocks or a sampled run of characters: changed
+    words leave such runs, many single letters changed all over a line may not.
+    Of connected lines the first stays, by `doc_id` (null last) and place in the
+    text.  Lines of under five words always stay.  Null counts as empty text.  Rows equal in
+    `doc_id` and text count as one document and get equal results.  Other
+    columns are ignored.
 
     Returns `doc_id, n_lines, n_removed, text`.
     """
@@ -94,18 +154,19 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     hashed = stored(lines.mapInArrow(_hash_lines, lines.select(*PLACE).schema.simpleString()[7:-1].replace(":", " ") + ", content long, sim long"), "line-hashes")
     order = F.struct(F.col("doc_id").isNull(), *PLACE)
     distinct = stored(hashed.groupBy("content", "sim").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
-    buckets = distinct.select(F.explode(_blocks(F.col("sim"))).alias("bucket"), F.col("content").alias("item"))
-    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select((F.col("bucket") + 0).alias("bucket"))
-    buckets = stored(buckets.join(crowded, "bucket"), "line-buckets")
-    wanted = distinct.join(buckets.select(F.col("item").alias("content")).distinct(), "content", "left_semi").select("content", "sim", *[F.col(f"first.{x}").alias(x) for x in PLACE])
-    texts = stored(lines.join(wanted, list(PLACE)).select(F.col("content").alias("item"), "sim", "words").dropDuplicates(["item"]), "line-texts")
+    firsts = distinct.select(F.col("content").alias("item"), "sim", *[F.col(f"first.{x}").alias(f"first_{x}") for x in PLACE])
+    at_first = [F.col(x).eqNullSafe(F.col(f"first_{x}")) for x in PLACE]
+    long_enough = lines.where(F.col("words").rlike(r"^[\p{L}\p{M}]") & (F.length("words") >= MIN_CHARS))
+    texts = stored(long_enough.join(firsts, at_first).select("item", "sim", "words").dropDuplicates(["item"]), "line-texts")
+    hashes = texts.where(F.regexp_count("words", F.lit(" ")) >= MIN_WORDS - 1).select(F.explode(_blocks(F.col("sim"))).alias("bucket"), "item")
+    runs = texts.select("item", "words").mapInArrow(_list_runs, "bucket long, item long, place int, length int")
+    buckets = runs.unionByName(hashes, allowMissingColumns=True).select("bucket", "item", F.struct("place", "length").alias("about"))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        one = texts.select(F.col("item").alias("a"), F.col("words").alias("words_a"), F.col("sim").alias("sim_a"))
-        other = texts.select(F.col("item").alias("b"), F.col("words").alias("words_b"), F.col("sim").alias("sim_b"))
-        most = F.floor((1 - LEAST) * F.greatest(F.length("words_a"), F.length("words_b"))).cast("int")
+        one = texts.select(F.col("item").alias("a"), F.col("words").alias("words_a"))
+        other = texts.select(F.col("item").alias("b"), F.col("words").alias("words_b"))
+        most = _most_edits(F.length("words_a"), F.length("words_b"))
         near = F.abs(F.length("words_a") - F.length("words_b")) <= most
-        near = near & (F.bit_count(F.col("sim_a").bitwiseXOR(F.col("sim_b"))) <= MOST_BITS)
         # The distance of texts further apart than the bound is -1.  Its cost grows with the
         # bound, so low ones come first: most lines that are alike differ in few places.
         low, middle, full = [
@@ -114,7 +175,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         ]
         return pairs.join(one, "a").join(other, "b").where(F.when(near, low | middle | full)).select("a", "b")
 
-    teams = linked_groups(buckets, similar).select(F.col("item").alias("content"), "team")
+    teams = linked_groups(buckets, similar, fits=_can_be_alike).select(F.col("item").alias("content"), "team")
     groups = stored(distinct.join(teams, "content", "left").withColumn("team", F.coalesce("team", "content")), "line-groups")
     stays = groups.groupBy("team").agg(F.min("first").alias("stays"), F.sum("copies").alias("n")).where("n > 1")
     repeated = groups.join(stays.withColumn("team", F.col("team") + 0), "team").select((F.col("content") + 0).alias("content"), "stays")

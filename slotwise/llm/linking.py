@@ -69,8 +69,8 @@ def linked_groups(
     holds several teams, ever more of its items are compared with those of
     other teams, at last all of them; so no link between teams is missed.
     `finer` may give these items (`item`) new, smaller buckets first, in which
-    all similar ones among them still meet, and a column `about` from which
-    `fits` tells whether two items can be alike at all.
+    all similar ones among them still meet.  Where buckets have a column
+    `about`, `fits` tells from it whether two items can be alike at all.
     """
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     # Computed keys give the aggregated side its own exchange, so a large bucket can be split.
@@ -80,9 +80,10 @@ def linked_groups(
     largest = members.agg(F.max("size")).first()[0]
     teams, compared, before = None, 0, 0
     while largest and compared < largest:
+        about = [name for name in members.columns if name == "about"]
         if compared == 0:
-            hubs = members.groupBy("bucket").agg(F.max(F.struct("fame", "item", "team")).alias("hub")).select(
-                (F.col("bucket") + 0).alias("bucket"), F.col("hub.item").alias("hub"), F.col("hub.team").alias("hub_team")
+            hubs = members.groupBy("bucket").agg(F.max(F.struct("fame", "item", "team", *about)).alias("hub")).select(
+                (F.col("bucket") + 0).alias("bucket"), F.col("hub.item").alias("hub"), F.col("hub.team").alias("hub_team"), *[F.col("hub.about").alias("hub_about") for _ in about]
             )
             compared = 1
         else:
@@ -90,10 +91,10 @@ def linked_groups(
             before, compared = compared if compared > 1 else 0, compared * 8
             place = F.abs(F.xxhash64("bucket", "item") % 1_000_003) / 1_000_003 * F.col("size")
             hubs = members.where((place >= before) & ((place < compared) | F.lit(compared >= largest))).select(
-                "bucket", F.col("item").alias("hub"), F.col("team").alias("hub_team"), *([F.col("about").alias("hub_about")] if finer else [])
+                "bucket", F.col("item").alias("hub"), F.col("team").alias("hub_team"), *[F.col("about").alias("hub_about") for _ in about]
             )
         apart = F.col("team") != F.col("hub_team")
-        if finer and compared > 1:
+        if about:
             apart &= fits(F.col("about"), F.col("hub_about"))
         pairs = (
             members.join(hubs, "bucket")

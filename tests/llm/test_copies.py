@@ -65,10 +65,39 @@ def test_repeated_lines(spark):
     assert found[0].text == made[0] and found[0].n_removed == 0
     assert found[1].text == "short line\nanother line with quite other words in it"
     assert (found[2].text, found[2].n_lines) == ("", 1)
-    assert found[3].n_removed in (0, 1)
+    assert found[3].n_removed == 1
     assert drop_repeated_lines(documents(spark, made).limit(0)).count() == 0
 
 
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(other, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_lines_with_changed_words(spark):
+    """One changed word, in lines of any length, against the edit distance of all pairs."""
+    draw = random.Random(8)
+    base = [sentence(draw, n) for n in (5, 8, 12, 12, 12, 20, 30) for _ in range(3)]
+    made = []
+    for line in base:
+        words = line.split()
+        words[draw.randrange(len(words))] = sentence(draw, 1)
+        made += [line, " ".join(words)]
+    team = list(range(len(made)))
+    for a in range(len(made)):
+        for b in range(a):
+            if edit_distance(made[a], made[b]) * 5 <= max(len(made[a]), len(made[b])):
+                low, high = sorted((team[a], team[b]))
+                team = [low if t == high else t for t in team]
+    found = {r.doc_id: r.n_removed for r in drop_repeated_lines(documents(spark, made)).collect()}
+    assert [found[i] for i in range(len(made))] == [int(t != i) for i, t in enumerate(team)]
+    assert sum(found.values()) > 12
+
+
 def test_similar_sets_share_a_rare_unit(spark):
     """Made-up sets with a large common part: every pair at 0.8 or more meets, others mostly do not."""
     draw = np.random.default_rng(5)
