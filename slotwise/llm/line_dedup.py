@@ -37,8 +37,13 @@ PLACE = ("doc_id", "version", "line")
 
 
 def normalised(line: Column) -> Column:
-    """The line's letters in lower case, other characters as single blanks."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", " "))
+    """The line's letters in lower case, other characters as single blanks.
+
+    A line without letters is known by its digits, and one without either by
+    its other characters.  Blank lines are empty.
+    """
+    forms = [F.trim(F.regexp_replace(F.lower(line), f"{others}+", " ")) for others in (r"[^\p{L}\p{M}]", r"[^\p{N}]", r"[\s\p{Z}]")]
+    return F.when(forms[0] != "", forms[0]).when(forms[1] != "", forms[1]).otherwise(forms[2])
 
 
 def simhashes(words: texthash.Words) -> np.ndarray:
@@ -142,7 +147,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     where two share SimHash blocks or a sampled run of characters: changed
     words leave such runs, many single letters changed all over a line may not.
     Of connected lines the first stays, by `doc_id` (null last) and place in the
-    text.  Lines of under five words always stay.  Null counts as empty text.  Rows equal in
+    text.  Blank lines always stay.  Null counts as empty text.  Rows equal in
     `doc_id` and text count as one document and get equal results.  Other
     columns are ignored.
 
@@ -150,7 +155,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
     lines = source.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words")).withColumn("words", normalised(F.col("words")))
-    lines = lines.where(F.regexp_count("words", F.lit(" ")) >= MIN_WORDS - 1)
+    lines = lines.where(F.col("words") != "")
     hashed = stored(lines.mapInArrow(_hash_lines, lines.select(*PLACE).schema.simpleString()[7:-1].replace(":", " ") + ", content long, sim long"), "line-hashes")
     order = F.struct(F.col("doc_id").isNull(), *PLACE)
     distinct = stored(hashed.groupBy("content", "sim").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-lines")

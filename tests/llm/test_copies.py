@@ -63,7 +63,7 @@ def test_repeated_lines(spark):
     made = [line + "\nshort line", line.upper() + " 17!\nshort line\nanother line with quite other words in it", None, line.replace("sixteen", "sixty")]
     found = {r.doc_id: r for r in drop_repeated_lines(documents(spark, made)).collect()}
     assert found[0].text == made[0] and found[0].n_removed == 0
-    assert found[1].text == "short line\nanother line with quite other words in it"
+    assert found[1].text == "another line with quite other words in it"
     assert (found[2].text, found[2].n_lines) == ("", 1)
     assert found[3].n_removed == 1
     assert drop_repeated_lines(documents(spark, made).limit(0)).count() == 0
@@ -81,7 +81,7 @@ def edit_distance(one: str, other: str) -> int:
 def test_lines_with_changed_words(spark):
     """One changed word, in lines of any length, against the edit distance of all pairs."""
     draw = random.Random(8)
-    base = [sentence(draw, n) for n in (5, 8, 12, 12, 12, 20, 30) for _ in range(3)]
+    base = [sentence(draw, n) for n in (3, 5, 8, 12, 12, 12, 20, 30) for _ in range(3)]
     made = []
     for line in base:
         words = line.split()
@@ -95,7 +95,14 @@ def test_lines_with_changed_words(spark):
                 team = [low if t == high else t for t in team]
     found = {r.doc_id: r.n_removed for r in drop_repeated_lines(documents(spark, made)).collect()}
     assert [found[i] for i in range(len(made))] == [int(t != i) for i, t in enumerate(team)]
-    assert sum(found.values()) > 12
+    assert sum(found.values()) > 15
+
+
+def test_equal_lines_of_any_kind(spark):
+    """Short lines, numbers, signs and scripts without blanks go when they repeat; other numbers and blank lines stay."""
+    made = ["Home\n12 34\n----\n\n吾輩は猫である名前はまだ無い", "home!\n12, 34\n----\n\n吾輩は猫である名前はまだ無い\n12 35", "吾輩は犬である名前はまだ無い"]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, made)).collect()}
+    assert found == {0: made[0], 1: "\n12 35", 2: ""}
 
 
 def test_similar_sets_share_a_rare_unit(spark):
