@@ -32,12 +32,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # What an element is for, by its name or by words in its class, id or role.
 ARTICLE_TAGS = frozenset("article main".split())
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
-ARTICLE_WORDS = re.compile(r"(?<![a-z])(article|content|entry|main|post|story|text|body)(?![a-z])", re.I)
+ARTICLE_WORDS = frozenset("article content entry main post story text body".split())
 ASIDE_WORDS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|gdpr|header|login|menu|modal|nav\w*|newsletter|notice|notification"
-    r"|popup|promo\w*|recommended|related|replies|reply|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|tags|toolbar|widget)(?![a-z])",
-    re.I,
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|gdpr|header|login|menu|modal|nav\w*|newsletter|notice|notification"
+    r"|popup|promo\w*|recommended|related|replies|reply|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|tags|toolbar|widget"
 )
+# Words that leave the meaning of a name as it is: `site-footer` is a footer, but `with-sidebar` is no sidebar.
+PLAIN_WORDS = ARTICLE_WORDS | frozenset(
+    "area author bar block bottom box buttons column container group icons inner item items left links list outer page primary right secondary section site slot thread title top unit wrap wrapper".split()
+)
+NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+FORM_END = re.compile(r"</form\b", re.I)
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
@@ -54,6 +59,8 @@ EXAMPLES = (
     (14, 0.0, 45, 0.0, 80, 0.0, 0, True), (8, 0.0, 3, 1.0, 64, 0.0, 0, True), (120, 0.05, 0, 0.0, 0, 0.0, 0, True),
     (25, 0.0, 2, 1.0, 20, 0.0, 0, True), (11, 0.0, 66, 0.0, 40, 0.0, 0, True), (5, 0.0, 70, 0.0, 55, 0.0, 0, True),
     (58, 0.0, 61, 0.0, 3, 1.0, 0, True), (33, 0.0, 2, 1.0, 2, 1.0, 0, True), (47, 0.1, 35, 0.0, 5, 0.9, 0, True),
+    # Articles in an outer frame that is named after a sidebar, or is a form.
+    (52, 0.05, 3, 1.0, 64, 0.0, 1, True), (18, 0.0, 71, 0.0, 2, 1.0, 1, True), (90, 0.0, 2, 0.5, 41, 0.1, 0, True), (36, 0.0, 88, 0.0, 5, 0.8, 0, True),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, False), (3, 1.0, 2, 1.0, 40, 0.0, 0, False), (6, 0.0, 2, 1.0, 2, 1.0, 0, False),
     (4, 0.0, 3, 0.7, 1, 1.0, 0, False), (9, 0.6, 4, 0.9, 6, 0.8, 0, False), (20, 0.9, 3, 1.0, 5, 1.0, 0, False),
     (7, 0.0, 6, 0.5, 0, 0.0, 0, False), (3, 0.0, 4, 0.0, 2, 0.0, 0, False), (35, 0.8, 2, 1.0, 30, 0.9, 0, False),
@@ -106,17 +113,33 @@ def decide(tree: Split | bool, block: tuple) -> bool:
     return tree
 
 
-def _purpose(tag: str, attributes: str, outer: int) -> int:
-    """1 inside an article, -1 inside something else, 0 if unknown; the nearest element that tells decides."""
-    if attributes:
-        if HIDDEN.search(attributes):
+def _named_purpose(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether class, id or role name something else than an article, an article, and an article's own text."""
+    aside = article = own = False
+    for name in " ".join(NAMING.findall(attributes)).replace('"', " ").replace("'", " ").split():
+        words = [word.lower() for word in NAME_WORDS.findall(name)]
+        others = [word for word in words if ASIDE_WORDS.fullmatch(word)]
+        aside |= bool(others) and all(word in others or word in PLAIN_WORDS for word in words)
+        article |= not ARTICLE_WORDS.isdisjoint(words)
+        own |= words == ["article"] or len(words) > 1 and ARTICLE_WORDS.issuperset(words)
+    return aside, article, own
+
+
+def _purpose(tag: str, attributes: str, outer: int, framing: bool = False) -> int:
+    """1 inside an article, -1 inside something else, -2 if hidden, 0 if unknown; the nearest element that tells decides.
+
+    `framing` is set for a form around most of the page, which says nothing.
+    """
+    if outer == -2 or attributes and HIDDEN.search(attributes):
+        return -2
+    if framing:
+        return outer
+    if attributes and tag not in ("html", "body"):
+        aside, article, own = _named_purpose(attributes)
+        if aside:
             return -1
-        names = " ".join(NAMING.findall(attributes))
-        if names and tag not in ("html", "body"):
-            if ASIDE_WORDS.search(names):
-                return -1
-            if ARTICLE_WORDS.search(names) and outer >= 0:
-                return 1
+        if own or article and outer >= 0:
+            return 1
     if tag in ARTICLE_TAGS:
         return 1
     if tag in ASIDE_TAGS or tag == "header" and outer < 1:
@@ -124,6 +147,13 @@ def _purpose(tag: str, attributes: str, outer: int) -> int:
     return outer
 
 
+def _frames_page(html: str, start: int) -> bool:
+    """Whether the form whose content begins at `start` holds most of the page's text."""
+    end = FORM_END.search(html, start)
+    inside, whole = (len("".join(MARKUP.sub(" ", part).split())) for part in (html[start : end.start() if end else len(html)], html))
+    return 2 * inside > whole
+
+
 def text_blocks(html: str) -> Iterator[tuple[str, int, float, int]]:
     """Text, number of words, linked share and purpose of each block, in page order."""
     parts: list[str] = []
@@ -162,7 +192,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, int, float, int]]:
                     break
         elif tag not in VOID and tag != "p":
             path.append((tag, purpose))
-            purpose = _purpose(tag, found[4], purpose)
+            purpose = _purpose(tag, found[4], purpose, tag == "form" and _frames_page(html, at))
             in_link = False
     if at < len(html):
         parts.append(unescape(html[at:]))

@@ -125,3 +125,20 @@ def test_page_text(spark):
     found = [r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
     assert found[0] == "A & B\n\nFirst paragraph of the article with some words.\n\nEnd."
     assert found[1:4] == ["", "", ""] and found[4] == ("plain words " * 30).strip()
+
+
+def test_article_in_an_outer_frame(spark):
+    """Made-up pages whose article has a frame named after something else, or a form, around it."""
+    first, second = "The first paragraph has " + "quite plain words " * 12, "The second one goes on with " + "other plain words " * 9
+    text = f"<p>{first}</p><p>{second}</p>"
+    around = "<nav><a href=/>Home</a></nav>{}<div class='sidebar'><p>Read what others have written about this some days ago.</p></div>"
+    frames = [
+        '<div class="with-sidebar">{}</div>', '<div class="page has-header sidebar-layout"><div>{}</div></div>', '<div class="sidebar"><div class="article-body">{}</div></div>',
+        '<form id="form1" action="/">{}</form>', '<form><div id="content">{}</div></form>',
+    ]
+    pages = [around.format(frame.format(text)) for frame in frames]
+    pages.append(f"<form action=/ >{around.format(text)}</form>")
+    pages.append(around.format("<div hidden><div class='article-body'><p>Not to be seen by anyone who reads this page.</p></div></div>" + text))
+    pages.append(around.format(text) + "<form class=signup><p>Get all of our news by mail every morning before you have had breakfast.</p></form>")
+    found = extract(spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == [f"{first.strip()}\n\n{second.strip()}"] * len(pages)
