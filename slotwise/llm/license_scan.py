@@ -44,8 +44,8 @@ NOTICES = (
 )
 
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# How far a copy's diagonal may shift, and how many words apart its parts may lie.
-SHIFT, GAP = 3, 6
+# How far a copy's diagonal may shift from one part to the next.
+SHIFT = 3
 # Marks the entry that carries a text's word count.
 CLOSING = -1
 
@@ -102,12 +102,13 @@ def scan_licenses(
         .agg(F.count(F.lit(1)).alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
     )
     # A text's own matches of one template; as many as the text has room for.
-    along = Window.partitionBy("row", "template").orderBy("first", "diagonal")
+    # In order of diagonals, a template's repeated words, whose votes lie far off, do not part a copy.
+    along = Window.partitionBy("row", "template").orderBy("diagonal")
     exact = F.col("least") >= 1.0
     apart = (
         exact
-        | (F.col("first") - F.lag("last").over(along) > GAP)
-        | (F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) > SHIFT)
+        | (F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT)
+        | (F.greatest("first", F.lag("first").over(along)) - F.least("last", F.lag("last").over(along)) > F.col("n_pairs"))
     )
     spans = (
         votes.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))

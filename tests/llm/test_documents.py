@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from slotwise.llm.html_text import extract
-from slotwise.llm.license_scan import scan_licenses
+from slotwise.llm.license_scan import NOTICES, scan_licenses
 from slotwise.llm.mixing import Targets, last_draws, mix, word_count
 from slotwise.llm.packing import best_fit_decreasing, pack
 from slotwise.llm.quality_rules import judge
@@ -45,6 +45,19 @@ def test_licenses(spark):
     assert (found[7].base_labels, found[7].labels) == ("", "mit-notice") and 0.8 <= found[7].score < 1
 
 
+def test_notices_with_an_added_word(spark):
+    """A notice keeps its label wherever one word is added."""
+    made, wanted = [], []
+    for notice in NOTICES:
+        words = notice.text.split()
+        for at in range(1, len(words)) if notice.least < 1 else ():
+            made.append(" ".join(["some", "text", *words[:at], "added", *words[at:], "and", "more"]))
+            wanted.append((notice.label, round(1 - 1 / (len(words) - 1), 6)))
+    found = {r.doc_id: r for r in scan_licenses(documents(spark, made)).collect()}
+    missed = [(made[i], found[i].labels, found[i].score) for i, (label, share) in enumerate(wanted) if label not in found[i].labels.split(",") or found[i].score < share - 1e-6]
+    assert not missed
+
+
 def test_word_count(spark):
     rows = [(t, len([w for w in re.split(r"[ \t-\r]+", t or "") if w])) for t in (None, "", " \n", "a", " a\tb ", "a\u00a0b c", "x\x0by\x0cz\r\n.")]
     assert spark.createDataFrame(rows, "t string, n long").where(word_count(F.col("t")) != F.col("n")).count() == 0
