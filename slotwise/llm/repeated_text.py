@@ -1,10 +1,7 @@
 """Remove text that an earlier document has, byte by byte.
 
-In the order of all suffixes, equal beginnings stand side by side, so the
-longest earlier match of a place is found among its neighbours: the previous
-and next entries from earlier documents.  Only matches of a set length matter,
-so suffixes are compared by that many bytes, and only where runs of them may
-begin or end a copy (see `runs`).
+Only matches of a set length matter, so strings of that many bytes are grouped by
+their hashes, and only where runs of them may begin or end a copy (see `runs`).
 """
 
 from __future__ import annotations

@@ -1,10 +1,9 @@
 """Remove word sequences that stand earlier in the corpus.
 
-Windows of words are the edges of a De Bruijn graph, from their first words to
-their last.  Runs of edges that do not branch are compacted to one entry and
-joined with their copies as a whole; only at branches are single edges
-compared.  Each entry keeps its document and place, which tell the first copy
-from later ones (see `runs`).
+Neighbouring windows of words travel as one run, and equal runs are copies as a
+whole.  Where runs differ in part, their windows are compared one by one by
+hash.  Each entry keeps its document and place, which tell the first copy from
+later ones (see `runs`).
 """
 
 from __future__ import annotations
