@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import exact_dedup, html_text, license_scan, line_dedup, mixing, near_dedup, packing, quality_rules, repeated_text, repeated_words
+from slotwise.llm import class_packing, exact_dedup, html_text, license_scan, line_dedup, mixing, near_dedup, packing, periodic_runs, quality_rules, repeated_text, repeated_words
 from slotwise.llm.common import table
 
 # What the corpus should hold of each kind of text.
@@ -29,6 +29,11 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(table(spark, tables_dir, "documents"))
 
 
+def pack_documents_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in sequences of at most 4,096 tokens, filled by classes of length."""
+    return class_packing.pack(table(spark, tables_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text counts and whether the quality rules keep it."""
     judged = quality_rules.judge(table(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -84,3 +89,26 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     found = html_text.extract(table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the text without repeats."""
+    runs = F.col("runs")
+    # The greatest length first; then the smallest start and period.
+    longest = F.array_min(F.transform(runs, lambda r: F.struct((-r["length"]).alias("rank"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = -F.col("longest.rank"), F.col("longest.period")
+    return (
+        periodic_runs.find_runs(docs)
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size(runs).cast("long").alias("n_runs"),
+            F.col("longest.start").alias("start"),
+            length.alias("length"),
+            period.alias("period"),
+            F.floor(1000 * length / period).alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
