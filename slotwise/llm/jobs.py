@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import class_packing, exact_dedup, html_text, license_scan, line_dedup, mixing, near_dedup, packing, periodic_runs, quality_rules, repeated_text, repeated_words
+from slotwise.llm import class_packing, collocations, exact_dedup, html_text, license_scan, line_dedup, mixing, near_dedup, packing, periodic_runs, quality_rules, repeated_text, repeated_words
 from slotwise.llm.common import table
 
 # What the corpus should hold of each kind of text.
@@ -91,6 +91,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are bound most strongly."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
 def periodic_run_digests(docs: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, its longest one, and digests of all runs and of the text without repeats."""
     runs = F.col("runs")
