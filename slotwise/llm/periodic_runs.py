@@ -129,12 +129,16 @@ def _scan(tile: int, least: int):
                 number, runs = _stretches(texts, tile, least)
                 for i, (start, end, period) in zip(number.tolist(), runs.tolist()):
                     found[texts.first + i].append({"start": start, "end": end, "period": period})
-            # bytes.split() parts words at ASCII white space only.
-            words = [(text.as_py() or "").encode().split() for text in batch.column(1)]
+            n_words, joined = [], []
+            for text in batch.column(1):
+                # bytes.split() parts words at ASCII white space only.
+                words = (text.as_py() or "").encode().split()
+                n_words.append(len(words))
+                joined.append(b" ".join(words))
             columns = [
                 batch.column(0),
-                pa.array([len(w) for w in words], pa.int64()),
-                pa.array([b" ".join(w).decode() for w in words], pa.string()),
+                pa.array(n_words, pa.int64()),
+                pa.array(joined, pa.binary()).cast(pa.string()),
                 pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "end", "period")]))),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "text", "stretches"])
