@@ -8,11 +8,10 @@ step from the interval of its last words (it extends them to the left) and a
 part of the interval of its first words (it extends those to the right), so
 one pass over the index extends all phrases of one length at once.
 
-Shards count phrases of one word first, then of two, and so on.  After each
-length the counts are summed over all shards, and every shard is told which of
-its own phrases are frequent; only where both shorter phrases are frequent can
-a longer one be.  What is shuffled thus stays near the number of frequent
-phrases, and no shard or task ever holds the phrases of all shards.
+Pairs of words are counted first.  Their counts are summed over all shards, and
+every shard is told which of its own pairs are frequent; only where all pairs of
+a longer phrase are frequent can it be.  The sums over longer phrases then take
+few rows, and no shard or task ever holds the phrases of all shards.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from slotwise.llm import texthash
 from slotwise.llm.common import stored
 
 # Bytes of text that a task gathers before it indexes them.
-GATHERED = 1 << 25
+GATHERED = 1 << 22
 # Parts into which a language's phrases are dealt before the last ranking.
 DEALS = 64
 
@@ -108,12 +107,15 @@ def _build(most_words: int, gathered: int):
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
             texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
-            for i, lang in enumerate(langs.dictionary.to_pylist()):
-                waiting.setdefault(lang, []).append(texts.filter(pc.equal(langs.indices, i)))
-            size += texts.nbytes
-            if size >= gathered:
-                yield from shards()
-                size = 0
+            for block in texthash.blocks(texts, gathered // 4):
+                place = block.first, len(block.bounds) - 1
+                numbers = langs.indices.slice(*place)
+                for i in numbers.unique().to_pylist():
+                    waiting.setdefault(langs.dictionary[i].as_py(), []).append(texts.slice(*place).filter(pc.equal(numbers, i)))
+                size += len(block.data)
+                if size >= gathered:
+                    yield from shards()
+                    size = 0
         yield from shards()
 
     return build
@@ -128,7 +130,7 @@ class _Length:
     def __init__(self, rows: np.ndarray, new: np.ndarray, hashes: np.ndarray, n_rows: int) -> None:
         first = np.flatnonzero(new)
         self.begins, self.sizes, self.hashes = rows[first], np.diff(np.append(first, len(rows))), hashes
-        self.rows, self.number, self.n_rows = rows, np.cumsum(new) - 1, n_rows
+        self.rows, self.number, self.n_rows = rows, np.cumsum(new, dtype=np.int32) - 1, n_rows
         self.places = np.arange(len(first), dtype=np.int32)
 
     def only(self, places: np.ndarray) -> None:
@@ -140,25 +142,25 @@ class _Length:
 
     def of_rows(self) -> np.ndarray:
         """The phrase with which each row of the index begins, or -1."""
-        of_row = np.full(self.n_rows, -1, np.int64)
+        of_row = np.full(self.n_rows, -1, np.int32)
         of_row[self.rows] = self.number
         return of_row
 
 
-def _lengths(transform: np.ndarray, hashes: np.ndarray, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[_Length]]:
-    """Phrases of each length up to one more than `frequent` tells of.
+def _lengths(transform: np.ndarray, hashes: np.ndarray, frequent: list[np.ndarray], most_words: int) -> tuple[np.ndarray, np.ndarray, list[_Length]]:
+    """Phrases of each length from one to `most_words` words.
 
-    `frequent` has, per length, the places of the phrases that are frequent in
-    all shards together.  Also returns each row's next row and first word.
+    `frequent` has, for two words and as many more as are known, the places of
+    the phrases that are frequent in all shards together.  Also returns each
+    row's next row and first word.
     """
-    following = np.argsort(transform, kind="stable")
+    following = np.argsort(transform, kind="stable").astype(np.int32)
     word = transform[following]
-    rows = np.arange(np.searchsorted(word, 1), len(word))
+    rows = np.arange(np.searchsorted(word, 1), len(word), dtype=np.int32)
     new = _new(word[rows])
     lengths = [_Length(rows, new, hashes[word[rows[new]] - 1], len(word))]
-    for places in frequent:
+    while len(lengths) < most_words:
         last = lengths[-1]
-        last.only(places)
         # Each row's phrase goes on to the right of its first words and to the left of its last ones.
         first_words, last_words = last.number, last.of_rows()[following[last.rows]]
         whole = last_words >= 0
@@ -166,32 +168,36 @@ def _lengths(transform: np.ndarray, hashes: np.ndarray, frequent: list[np.ndarra
         new = _new(first_words, last_words)
         mixed = texthash.mix(last.hashes[first_words[new]] * np.uint64(0x9E3779B97F4A7C15) + last.hashes[last_words[new]])
         lengths.append(_Length(rows, new, mixed, len(word)))
+        if len(frequent) > len(lengths) - 2:
+            lengths[-1].only(frequent[len(lengths) - 2])
     return following, word, lengths
 
 
-def _read(row: dict) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    # The same phrase differs between languages.
-    hashes = texthash.mix(np.frombuffer(row["hashes"], np.uint64) + np.uint64(zlib.crc32(row["lang"].encode())))
-    return np.frombuffer(row["transform"], np.int32), hashes, [np.array(places, np.int64) for places in row["frequent"]]
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts in each shard of the phrases one word longer than those known to be frequent."""
+def _indexes(batches: Iterator[pa.RecordBatch], most_words: int | None = None) -> Iterator[tuple[dict, tuple[np.ndarray, np.ndarray, list[_Length]]]]:
+    """Each shard with its phrases, by default up to one word longer than those known to be frequent."""
     for batch in batches:
         for i in range(len(batch)):
-            row = batch.slice(i, 1).to_pylist()[0]
-            found = _lengths(*_read(row))[2][-1]
-            columns = [np.full(len(found.places), row["shard"]), found.places, found.hashes.view(np.int64), found.sizes]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["shard", "place", "phrase", "n"])
+            row = {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+            # The same phrase differs between languages.
+            language = np.uint64(zlib.crc32(row["lang"].as_py().encode()))
+            hashes = texthash.mix(np.frombuffer(row["hashes"].as_buffer(), np.uint64) + language)
+            frequent = [places.values.to_numpy() for places in row["frequent"]]
+            yield row, _lengths(np.frombuffer(row["transform"].as_buffer(), np.int32), hashes, frequent, most_words or len(frequent) + 2)
 
 
-def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Frequent phrases in each shard, and those one word longer, with their words and counts."""
-    for batch in batches:
-        for i in range(len(batch)):
-            row = batch.slice(i, 1).to_pylist()[0]
-            following, word, lengths = _lengths(*_read(row))
-            words = np.array([b"", *row["words"].split(b" ")], object)
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the longest phrases stand in each shard."""
+    for row, (_, _, lengths) in _indexes(batches):
+        found = lengths[-1]
+        columns = [np.full(len(found.places), row["shard"].as_py()), found.places, found.hashes.view(np.int64), found.sizes]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["shard", "place", "phrase", "n"])
+
+
+def _spell(most_words: int):
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All words of each shard and its phrases that may be frequent, spelled out and counted."""
+        for row, (following, word, lengths) in _indexes(batches, most_words):
+            words = np.array([b"", *row["words"].as_py().split(b" ")], object)
             for n_words, found in enumerate(lengths, 1):
                 at = found.begins[found.places]
                 phrases = words[word[at]]
@@ -199,23 +205,31 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at = following[at]
                     phrases = phrases + b" " + words[word[at]]
                 n = len(phrases)
-                columns = [pa.array([row["lang"]] * n, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
+                columns = [pa.array([row["lang"].as_py()] * n, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
                 columns += [pa.array(np.full(n, n_words, np.int32)), pa.array(found.sizes[found.places])]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "n"])
 
+    return spell
+
 
-def frequent_phrases(index: DataFrame, most_words: int, least: int) -> DataFrame:
+def frequent_phrases(index: DataFrame, most_words: int, least: int, known: int) -> DataFrame:
     """Phrases of up to `most_words` words that stand `least` times or more in a language: `lang, phrase, n_words, n`."""
-    frequent = index.select("shard", F.array().cast("array<array<int>>").alias("frequent"))
-    for _ in range(most_words - 1):
-        # Spark sends the small lists of frequent phrases to the shards, or both by shard once they have grown.
-        counts = index.select("shard", "lang", "transform", "hashes").join(frequent, "shard").mapInArrow(_count, COUNTS)
+    frequent = None
+
+    def told(*columns: str) -> DataFrame:
+        """The shards with what is known of their phrases."""
+        shards = index.select("shard", *columns)
+        # The lists are far smaller than the shards, which then need no sorting.
+        return shards.select("*", F.array().cast("array<array<int>>").alias("frequent")) if frequent is None else shards.join(frequent.hint("shuffle_hash"), "shard")
+
+    for _ in range(2, known + 1):
+        counts = told("lang", "transform", "hashes").mapInArrow(_count, COUNTS)
         # A phrase has at most one row per shard.
         everywhere = F.sum("n").over(Window.partitionBy("phrase"))
         places = counts.withColumn("total", everywhere).where(F.col("total") >= least).groupBy("shard").agg(F.collect_list("place").alias("places"))
         longer = F.array_append("frequent", F.coalesce("places", F.array().cast("array<int>")))
-        frequent = stored(frequent.join(places, "shard", "left").select("shard", longer.alias("frequent")), "frequent-phrases")
-    spelled = index.select("shard", "lang", "transform", "hashes", "words").join(frequent, "shard").mapInArrow(_spell, PHRASES)
+        frequent = stored(told().join(places, "shard", "left").select("shard", longer.alias("frequent")), "frequent-phrases")
+    spelled = told("lang", "transform", "hashes", "words").mapInArrow(_spell(most_words), PHRASES)
     return spelled.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
@@ -254,6 +268,7 @@ def collocations(
     least: int = 100,
     top: int = 2000,
     covered: int = 100,
+    known: int = 2,
     gathered: int = GATHERED,
     lang: str = "lang",
     text: str = "text",
@@ -268,6 +283,10 @@ def collocations(
     of equal ones the first cut.  A phrase is left out where a longer one has
     `covered` percent of its places.  Ranks go by score, count and phrase.
 
+    `known` is how many words phrases have whose sums are told to the shards
+    before longer ones are counted.  It changes no result; where nearly all
+    pairs of words are frequent, a larger number saves shuffled rows.
+
     Null texts count as empty and texts without a language as `und`.  Repeated
     rows count each time.  An empty table gives an empty result.  A task gathers
     about `gathered` bytes of text at a time, or one text if that is longer.
@@ -277,7 +296,7 @@ def collocations(
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     index = stored(texts.mapInArrow(_build(most_words, gathered), INDEX), "word-index")
-    phrases = stored(frequent_phrases(index, most_words, least), "phrases")
+    phrases = stored(frequent_phrases(index, most_words, least, known), "phrases")
     scored = _scored(phrases, index.groupBy("lang").agg(F.sum("n_words").alias("n")), covered)
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # The best of each deal first, so that the last ranking sorts few rows however many a language has.

@@ -48,11 +48,11 @@ def chatter(seed: int) -> list[tuple[str, str | None]]:
 
 
 # Shards of 500 bytes hold a few texts each.
-@pytest.mark.parametrize(("gathered", "top", "covered"), [(1 << 25, 2000, 100), (500, 2000, 100), (500, 7, 60)])
-def test_collocations(spark, gathered, top, covered):
+@pytest.mark.parametrize(("gathered", "top", "covered", "known"), [(1 << 25, 2000, 100, 2), (500, 2000, 100, 4), (500, 7, 60, 1)])
+def test_collocations(spark, gathered, top, covered, known):
     rows = [*chatter(1), *((text, "en") for text in texts(2)), (None, "fr"), ("only. single; words", "fr"), *chatter(1)[:9], ("to be or not to be " * 3000, "long")]
     docs = spark.createDataFrame([(i, text, lang, "x", 0) for i, (text, lang) in enumerate(rows)], COLUMNS).repartition(3)
-    found = collocations(docs, least=4, top=top, covered=covered, gathered=gathered)
+    found = collocations(docs, least=4, top=top, covered=covered, known=known, gathered=gathered)
     expected = by_counting(rows, 5, 4, top, covered)
     assert len(expected) > 20
     assert sorted(tuple(row) for row in found.collect()) == expected
