@@ -144,6 +144,7 @@ def carry_host(
         value=host,
         out="host",
         segment=line_segment("line_id", lines_per_segment),
+        null_keys=False,
     )
 
 

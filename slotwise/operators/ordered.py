@@ -15,12 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SEG = "_segment"
-
+from slotwise.operators.barriers import computed_once
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
+_SEG = "_segment"
 
 
 def _join_back(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
@@ -44,6 +41,7 @@ def carry_last(
     segment: Column,
     inclusive: bool = True,
     reverse: bool = False,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Add `out`: the non-null `value` of the nearest row before each row.
 
@@ -52,32 +50,32 @@ def carry_last(
     runs the other way (the nearest row *after*).  `segment` must never
     decrease along `order` within a group; it bounds how many rows one
     window task sorts.  Carry a struct to keep several fields together.
+    `null_keys=False` says that the `by` columns hold no nulls, which saves
+    a shuffle.
+
+    `df` is read and shuffled once.  The last value of each segment is taken
+    from the shuffled rows; both readers of that shuffle ask for whole rows,
+    so Spark sees one and the same exchange.
     """
-    seg_df = df.withColumn(_SEG, segment).withColumn("_val", value)
+    if not null_keys:
+        # Changes no row, but keeps the join below from filtering only one of the two readers.
+        for name in by:
+            df = df.where(F.col(name).isNotNull())
+    names = list(dict.fromkeys([*by, *order]))
+    packed = F.struct(*df.columns, value.alias("_val")).alias("_row")
+    spread = df.select(*names, segment.alias(_SEG), packed).repartition(*by, _SEG)
     order_cols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     frame_end = Window.currentRow if inclusive else -1
-    local_w = (
-        Window.partitionBy(*by, _SEG)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    with_local = seg_df.withColumn("_local", F.last("_val", ignorenulls=True).over(local_w))
+    local_w = Window.partitionBy(*by, _SEG).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
+    with_local = spread.select(*by, _SEG, computed_once(F.col("_row")).alias("_row"), F.last("_row._val", ignorenulls=True).over(local_w).alias("_local"))
 
     pick = F.min_by if reverse else F.max_by
-    tails = seg_df.groupBy(*by, _SEG).agg(
-        pick("_val", F.when(F.col("_val").isNotNull(), F.struct(*order))).alias("_tail")
-    )
+    ends = spread.groupBy(*by, _SEG).agg(pick("_row", F.when(F.col("_row._val").isNotNull(), F.struct(*order))).alias("_end"))
     seg_order = F.col(_SEG).desc() if reverse else F.col(_SEG).asc()
-    carry_w = (
-        Window.partitionBy(*by).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = tails.select(
-        *by, _SEG, F.last("_tail", ignorenulls=True).over(carry_w).alias("_carry")
-    )
-    joined = _join_back(with_local, carried, [*by, _SEG])
-    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop(
-        _SEG, "_val", "_local", "_carry"
-    )
+    carry_w = Window.partitionBy(*by).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*by, _SEG, F.last("_end._val", ignorenulls=True).over(carry_w).alias("_carry"))
+    joined = _join_back(with_local, carried, [*by, _SEG]) if null_keys else with_local.join(carried, [*by, _SEG], "left")
+    return joined.select("_row.*", F.coalesce("_local", "_carry").alias(out)).drop("_val")
 
 
 def previous_row(
@@ -92,18 +90,6 @@ def previous_row(
     return carry_last(df, by, order, F.struct(*fields), out, segment, inclusive=False)
 
 
-def next_row(
-    df: DataFrame,
-    by: list[str],
-    order: list[str],
-    fields: list[str],
-    out: str,
-    segment: Column,
-) -> DataFrame:
-    """Add `out`: a struct of `fields` from the next row (lead by one)."""
-    return carry_last(df, by, order, F.struct(*fields), out, segment, inclusive=False, reverse=True)
-
-
 def running_max_before(
     df: DataFrame,
     by: list[str],

@@ -67,6 +67,9 @@ NAMES = (
     "poll_utilization_stream",
     "host_block_lines",
     "host_log_quarantine",
+    "monthly_slot_hour_statement",
+    "missing_queue_samples",
+    "group_capacity_timeline",
 )
 
 # Statements embedded by others; they state no job's result on their own.

@@ -22,3 +22,8 @@ def host_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_catalog_table(spark, os.path.join(tables_dir, "queue_catalog.parquet"))
+
+
+def catalog_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog entry's queue and owning unit."""
+    return spark.read.parquet(os.path.join(tables_dir, "queue_catalog.parquet")).select("queuename", "owner")

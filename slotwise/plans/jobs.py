@@ -21,6 +21,7 @@ from slotwise.operators import (
     host_reports,
     host_size,
     log_quality,
+    polls,
     queue_logs,
     queue_reports,
     trend,
@@ -195,6 +196,21 @@ def utilization_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return queue_reports.utilization_anomalies(queue_daily_usage(spark, tables_dir))
 
 
+def monthly_slot_hour_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and queue: owner, hours covered, and slot-hours used and offered."""
+    return polls.monthly_slot_hours(queue_samples(spark, tables_dir), inputs.catalog_owners(spark, tables_dir))
+
+
+def missing_queue_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and queue: polls that should list the queue, and those that lack it."""
+    return polls.missing_samples(queue_samples(spark, tables_dir))
+
+
+def group_capacity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals of constant capacity of each group's main queue."""
+    return polls.capacity_timeline(queue_samples(spark, tables_dir), inputs.catalog(spark, tables_dir))
+
+
 # --- host log ingest --------------------------------------------------------
 
 

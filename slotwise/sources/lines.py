@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,11 +59,14 @@ def read_log_files(
     """Read raw monthly log files (`YYMM.<ext>`) as a lines DataFrame.
 
     Files are chosen by name before reading (a glob filter), so absent
-    months are skipped and a reversed range reads nothing.  `line_id` is the
-    split's byte offset plus the row's index within its split: each line
-    starts at a distinct byte of its split, so the id is unique and follows
-    file order without any single task reading a whole file.  Store the
-    result (for example as parquet) before running several jobs on it.
+    months are skipped and a reversed range reads nothing.  Only a line feed
+    ends a line; a carriage return stays part of it.
+
+    `line_id` is the line's number within its file, from 0, so a file's name
+    and `line_id` together name one line.  Each input split counts its own
+    lines, and a running sum over a file's splits says where each one starts;
+    no task reads a whole file.  That takes a second pass over the text: store
+    the result (for example as parquet) before running several jobs on it.
     """
     if start_ym is not None and end_ym is not None:
         months = months_in_range(start_ym, end_ym)
@@ -75,6 +78,7 @@ def read_log_files(
     raw = (
         spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "false")
+        .option("lineSep", "\n")
         .text(directory)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
@@ -84,12 +88,7 @@ def read_log_files(
             F.col("value").alias("line"),
         )
     )
-    split_first = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"))
-    return (
-        raw.join(split_first, ["_path", "_block"])
-        .select(
-            (F.col("_block") + F.col("_row") - F.col("_first")).alias("line_id"),
-            "file_name",
-            "line",
-        )
-    )
+    splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_start"))
+    return raw.join(starts, ["_path", "_block"]).select((F.col("_start") + F.col("_row") - F.col("_first")).alias("line_id"), "file_name", "line")

@@ -46,10 +46,20 @@ def test_read_log_files_keeps_file_order_across_splits(spark):
     try:
         lines = read_log_files(spark, folder, "q")
         assert lines.rdd.getNumPartitions() > 1
-        ordered = [r["line"] for r in lines.orderBy("line_id").collect()]
+        ordered = [(r["line_id"], r["line"]) for r in lines.orderBy("line_id").collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert ordered == text.splitlines()
+    assert ordered == list(enumerate(text.splitlines()))
+
+
+def test_read_log_files_numbers_lines_per_file(spark):
+    # Made-up files: carriage returns, a blank line, and no line feed at the end.
+    folder = tempfile.mkdtemp(prefix="slotwise-logs-")
+    _write(folder, "2501.h", "a\r\n\nb\rc\n")
+    _write(folder, "2502.h", "a\r\nlast")
+    _write(folder, "2503.h", "")
+    got = sorted(tuple(r) for r in read_log_files(spark, folder, "h").select("file_name", "line_id", "line").collect())
+    assert got == [("2501.h", 0, "a\r"), ("2501.h", 1, ""), ("2501.h", 2, "b\rc"), ("2502.h", 0, "a\r"), ("2502.h", 1, "last")]
 
 
 def test_catalog_csv_binds_by_name(spark):
