@@ -8,7 +8,6 @@ from slotwise.functions.text import (
     NA_TOKENS,
     blank_split,
     field,
-    is_blank,
     rstrip_ws,
     strip_ws,
     whitespace_split,
@@ -22,7 +21,6 @@ from slotwise.functions.time import (
     epoch_to_hour,
     epoch_to_timestamp,
     src_month_of,
-    month_key_of,
 )
 
 __all__ = [
@@ -35,9 +33,7 @@ __all__ = [
     "epoch_to_hour",
     "epoch_to_timestamp",
     "field",
-    "is_blank",
     "memory_gib",
-    "month_key_of",
     "rstrip_ws",
     "src_month_of",
     "strip_ws",

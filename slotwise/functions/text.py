@@ -65,8 +65,3 @@ def strip_ws(text: Column) -> Column:
 def rstrip_ws(text: Column) -> Column:
     """Remove whitespace at the right end (tabs and CR included)."""
     return F.regexp_replace(text, r"\s+$", "")
-
-
-def is_blank(text: Column) -> Column:
-    """True when the text is empty or holds only whitespace."""
-    return ~text.rlike(r"\S")

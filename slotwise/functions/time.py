@@ -52,12 +52,6 @@ def src_month_of(file_name: Column) -> Column:
     return F.concat(F.lit("20"), F.substring(file_name, 1, 2), F.lit("-"), F.substring(file_name, 3, 2))
 
 
-def month_key_of(ym: str) -> int:
-    """Integer YYYYMM of a `YYYY-MM` text, validated."""
-    parsed = _dt.datetime.strptime(ym, "%Y-%m")
-    return parsed.year * 100 + parsed.month
-
-
 def with_valid_date(df: DataFrame, epoch_col: str = "epoch_s", out: str = "date") -> DataFrame:
     """Add the UTC date of `epoch_col`; drop rows whose time is unusable."""
     return df.withColumn(out, epoch_to_date(F.col(epoch_col).cast("double"))).where(F.col(out).isNotNull())

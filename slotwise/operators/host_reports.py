@@ -7,11 +7,11 @@ when its fifth field (the load) is ``-``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.numbers import memory_gib, to_bigint_digits
-from slotwise.functions.text import field, rstrip_ws, strip_ws, whitespace_split
+from slotwise.functions.text import field, strip_ws, whitespace_split
 from slotwise.functions.time import epoch_to_date, src_month_of
 from slotwise.operators.barriers import computed_once
 from slotwise.operators.host_logs import carry_host, line_fields, line_kind
@@ -309,11 +309,12 @@ def approx_distinct_hosts_daily(samples: DataFrame, catalog: DataFrame, rsd: flo
 def heavy_hitter_queues(samples: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Queues making up at least `min_share` of all host queue samples.
 
-    Counts are combined map-side per queue; the total is one scalar.
+    Counts are combined map-side per queue; the total is the sum of these few
+    counts, so the log is read once.
     """
     counts = samples.groupBy("queue").agg(F.count(F.lit(1)).alias("lines"))
-    total = samples.count()
-    return counts.where(F.col("lines") >= F.lit(min_share * total)).select("queue", "lines")
+    total = F.sum("lines").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("lines") >= min_share * F.col("_total")).select("queue", "lines")
 
 
 def oversubscribed_host_queues(samples: DataFrame) -> DataFrame:
@@ -377,8 +378,3 @@ def hourly_busy_profile(usage: DataFrame) -> DataFrame:
         (F.col("total_used") / F.col("ncpu")).alias("busy"),
     )
     return rows.groupBy("hostname", "hour").agg(F.avg("busy").alias("busy"))
-
-
-def memory_size_gib(text: Column) -> Column:
-    """Memory text such as ``255.7G`` in GiB (trailing blanks ignored)."""
-    return memory_gib(rstrip_ws(text))

@@ -70,6 +70,7 @@ NAMES = (
     "monthly_slot_hour_statement",
     "missing_queue_samples",
     "group_capacity_timeline",
+    "owner_daily_usage",
 )
 
 # Statements embedded by others; they state no job's result on their own.

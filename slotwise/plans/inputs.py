@@ -25,5 +25,5 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each catalog entry's queue and owning unit."""
-    return spark.read.parquet(os.path.join(tables_dir, "queue_catalog.parquet")).select("queuename", "owner")
+    """Each catalog entry's queue, group and owning unit."""
+    return spark.read.parquet(os.path.join(tables_dir, "queue_catalog.parquet")).select("queuename", "queuetotal", "owner")

@@ -211,6 +211,11 @@ def group_capacity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polls.capacity_timeline(queue_samples(spark, tables_dir), inputs.catalog(spark, tables_dir))
 
 
+def owner_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily used slots and capacity per owning unit."""
+    return trend.owner_daily_usage(queue_daily_usage(spark, tables_dir), inputs.catalog_owners(spark, tables_dir))
+
+
 # --- host log ingest --------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import polls
 from slotwise.operators.host_logs import host_usage
+from slotwise.operators.host_reports import heavy_hitter_queues
 from slotwise.operators.ordered import carry_last
 from slotwise.operators.queue_logs import queue_samples
 from slotwise.plans.archive import TABLES, build_log_archive
@@ -83,6 +84,11 @@ def test_hours_add_up_to_the_span(spark, samples):
     assert {r.owner for r in found.where("queue = 'gen'").collect()} == {"a"}
 
 
+def test_heavy_queues(spark):
+    rows = spark.createDataFrame([("a",)] * 90 + [("b",)] * 9 + [("c",)], "queue string")
+    assert sorted(tuple(r) for r in heavy_hitter_queues(rows, 0.05).collect()) == [("a", 90), ("b", 9)]
+
+
 def test_days_without_a_sample_are_missing(spark):
     day = 86400
     times = [(q, 946684800.0 + day * d + h * 3600) for q in "ab" for d in range(4) for h in range(3) if q == "a" or d in (0, 3) and h]
