@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|svg|iframe|object|textarea|select|button|title|canvas|audio|video|math"
+SILENT = "script|style|noscript|template|svg|iframe|object|textarea|select|button|title|canvas|audio|video"
+# Attributes up to the end of a tag; a quote opens a value only right after `=`.
+ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b{ATTRIBUTES}(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr math mi mn mo mrow msub msup mtext".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # What an element is for, by its name or by words in its class, id or role.
@@ -113,12 +115,15 @@ def decide(tree: Split | bool, block: tuple) -> bool:
     return tree
 
 
-def _named_purpose(attributes: str) -> tuple[bool, bool, bool]:
-    """Whether class, id or role name something else than an article, an article, and an article's own text."""
+def _named_purpose(attributes: str, outer: int) -> tuple[bool, bool, bool]:
+    """Whether class, id or role name something else than an article, an article, and an article's own text.
+
+    Inside an article, a header is the article's own.
+    """
     aside = article = own = False
     for name in " ".join(NAMING.findall(attributes)).replace('"', " ").replace("'", " ").split():
         words = [word.lower() for word in NAME_WORDS.findall(name)]
-        others = [word for word in words if ASIDE_WORDS.fullmatch(word)]
+        others = [word for word in words if ASIDE_WORDS.fullmatch(word) and not (word == "header" and outer == 1)]
         aside |= bool(others) and all(word in others or word in PLAIN_WORDS for word in words)
         article |= not ARTICLE_WORDS.isdisjoint(words)
         own |= words == ["article"] or len(words) > 1 and ARTICLE_WORDS.issuperset(words)
@@ -135,7 +140,7 @@ def _purpose(tag: str, attributes: str, outer: int, framing: bool = False) -> in
     if framing:
         return outer
     if attributes and tag not in ("html", "body"):
-        aside, article, own = _named_purpose(attributes)
+        aside, article, own = _named_purpose(attributes, outer)
         if aside:
             return -1
         if own or article and outer >= 0:
