@@ -55,6 +55,12 @@ def _mixed(members: DataFrame) -> DataFrame:
     return members.drop("size").join(mixed.select((F.col("bucket") + 0).alias("bucket"), "size"), "bucket")
 
 
+def _by_item(members: DataFrame) -> DataFrame:
+    """One stored row per item with all its buckets, so that new teams are joined to items and not to every membership."""
+    place = [name for name in ("bucket", "size", "about") if name in members.columns]
+    return stored(members.groupBy("item", "team").agg(F.collect_list(F.struct(*place)).alias("buckets")), "bucket-members")
+
+
 def linked_groups(
     buckets: DataFrame,
     similar: Callable[[DataFrame], DataFrame],
@@ -74,9 +80,9 @@ def linked_groups(
     """
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     # Computed keys give the aggregated side its own exchange, so a large bucket can be split.
-    members = stored(buckets.join(shared.select((F.col("bucket") + 0).alias("bucket"), "size"), "bucket"), "bucket-members")
-    fame = members.groupBy("item").agg(F.sum(F.log("size")).alias("fame"))
-    members = stored(members.join(fame, "item").withColumn("team", F.col("item")), "bucket-members")
+    items = _by_item(buckets.join(shared.select((F.col("bucket") + 0).alias("bucket"), "size"), "bucket").withColumn("team", F.col("item")))
+    fame = F.aggregate("buckets", F.lit(0.0), lambda total, b: total + F.log(b["size"]))
+    members = items.select("item", "team", fame.alias("fame"), F.inline("buckets"))
     largest = members.agg(F.max("size")).first()[0]
     teams, compared, before = None, 0, 0
     while largest and compared < largest:
@@ -106,10 +112,11 @@ def linked_groups(
         # Without new links the teams stay as they are.
         if teams is None or not found.isEmpty():
             teams = components(found) if teams is None else _merged(teams, found)
-            renamed = members.drop("team").join(teams, "item", "left").withColumn("team", F.coalesce("team", "item"))
-            members = stored(_mixed(renamed), "bucket-members")
+            renamed = items.drop("team").join(teams, "item", "left").withColumn("team", F.coalesce("team", "item"))
+            items = _by_item(_mixed(renamed.select("item", "team", F.inline("buckets"))))
         if finer and compared == 1:
-            rest = members.select("item", "team").distinct()
-            members = stored(_mixed(finer(rest.select("item")).join(rest, "item")), "bucket-members")
+            rest = items.select("item", "team")
+            items = _by_item(_mixed(finer(rest.select("item")).join(rest, "item")))
+        members = items.select("item", "team", F.inline("buckets"))
         largest = members.agg(F.max("size")).first()[0]
     return teams if teams is not None else members.select("item", "team")
