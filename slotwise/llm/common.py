@@ -28,13 +28,13 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), f"{WHITE_SPACE}+"), lambda w: w != "")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """`df` written once to the cluster's shared folder and read back.
 
     Later steps then neither repeat the work nor depend on any executor's disk.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

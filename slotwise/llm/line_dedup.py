@@ -2,7 +2,7 @@
 
 Lines are normalised to their letters, so changed digits, case, punctuation or
 spacing leave equal lines.  Two kinds of buckets bring lines with small changes
-together.  SimHash cut into five blocks finds lines that differ in up to three
+together.  SimHash cut into four blocks finds lines that differ in up to two
 bits, as two blocks at least agree.  A changed word in a short line changes more
 bits, but leaves stretches of characters as they were, so lines also meet in a
 sample of their character runs.  Lines that meet are compared by edit distance,
@@ -16,6 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +26,36 @@ from slotwise.llm.linking import linked_groups
 from slotwise.llm.texthash import U
 
 # Shorter lines are only compared for equality, and SimHash needs some words.
-MIN_CHARS, MIN_WORDS = 9, 5
+MIN_CHARS, MIN_SIM_CHARS = 9, 30
 LEAST = 0.8
-# The most character runs of one length that are taken from a line.
-RUNS = 32
-# Lengths of runs, and the longest line that has them.  A change leaves shorter runs of a short line.
-RUN_LENGTHS = ((12, None), (6, 64), (4, 24))
+# Bytes of a run, the longest line that has such runs, and how many are sampled.
+# A change leaves shorter runs of a short line.
+RUN_LENGTHS = ((20, None, 8), (6, 64, 12), (4, 24, 12))
 # First bit and width of each block of the 64-bit hash.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))
 PLACE = ("doc_id", "version", "line")
 
 
-def normalised(line: Column) -> Column:
-    """The line's letters in lower case, other characters as single blanks.
+_NO_LETTERS, _NO_DIGITS, _BLANKS = (regex.compile(others) for others in (r"[^\p{L}\p{M}\n]+", r"[^\p{N}]+", r"[\s\p{Z}]+"))
 
-    A line without letters is known by its digits, and one without either by
-    its other characters.  Blank lines are empty.
+
+def normalised(text: str) -> Iterator[tuple[int, str, bool]]:
+    """Number and normalised form of each line that is not blank, and whether it has letters.
+
+    That is the line's letters in lower case, other characters as single
+    blanks.  A line without letters is known by its digits, and one without
+    either by its other characters.
     """
-    forms = [F.trim(F.regexp_replace(F.lower(line), f"{others}+", " ")) for others in (r"[^\p{L}\p{M}]", r"[^\p{N}]", r"[\s\p{Z}]")]
-    return F.when(forms[0] != "", forms[0]).when(forms[1] != "", forms[1]).otherwise(forms[2])
+    lines = None
+    for i, letters in enumerate(_NO_LETTERS.sub(" ", text.lower()).split("\n")):
+        letters = letters.strip(" ")
+        if letters:
+            yield i, letters, True
+            continue
+        lines = lines or text.split("\n")
+        other = _NO_DIGITS.sub(" ", lines[i]).strip() or _BLANKS.sub(" ", lines[i]).strip()
+        if other:
+            yield i, other, False
 
 
 def simhashes(words: texthash.Words) -> np.ndarray:
@@ -68,53 +80,89 @@ def simhashes(words: texthash.Words) -> np.ndarray:
     return result
 
 
-def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for texts in texthash.blocks(batch.column(3)):
-            words = texthash.words(texts)
-            # The sum of its words' places and hashes tells a line from others.
-            whole = np.append(np.zeros(1, U), np.cumsum(texthash.mix(words.hashes + texthash.ranks(np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))).astype(U)), dtype=U))
-            found.append((whole[words.bounds[1:]] - whole[words.bounds[:-1]], simhashes(words)))
-        content, sim = (np.concatenate([f[i] for f in found]).view(np.int64) if found else np.zeros(0, np.int64) for i in (0, 1))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(content), pa.array(sim)], [*PLACE, "content", "sim"])
-
-
-def _sampled_runs(codes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to RUNS character runs of each text: its number, the run's hash and place.
+def _sampled_runs(codes: np.ndarray, bounds: np.ndarray, size: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to `most` runs of each text: its number, the run's hash and place.
 
-    Runs are dealt to RUNS lots by their hash and the least of each lot is
-    taken, so texts that have most runs in common also share samples.
+    Runs are dealt to lots by their hash and the least of each lot is taken, so
+    texts that have most runs in common also share samples.
     """
     hashes = texthash.windows(codes, size)
     counts = np.maximum(np.diff(bounds) - size + 1, 0)
     owner = np.repeat(np.arange(len(counts)), counts)
     place = texthash.ranks(owner)
     hashes = hashes[bounds[owner] + place]
-    lot = owner * RUNS + (hashes % U(RUNS)).astype(np.int64)
+    lot = owner * most + (hashes % U(most)).astype(np.int64)
     hashes = texthash.mix(hashes + U(size))
-    least = np.full(len(counts) * RUNS, np.iinfo(U).max, U)
+    least = np.full(len(counts) * most, np.iinfo(U).max, U)
     np.minimum.at(least, lot, hashes)
     taken = np.flatnonzero(hashes == least[lot])
     taken = taken[np.unique(lot[taken], return_index=True)[1]]
     return owner[taken], hashes[taken], place[taken]
 
 
-def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_runs(texts: texthash.Texts, fuzzy: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Hashes of the sampled runs of each line to compare, and the character at which each begins."""
+    chars = np.append(0, np.cumsum(texts.data & 0xC0 != 0x80))
+    length = np.diff(chars[texts.bounds])
+    found = []
+    for size, longest, most in RUN_LENGTHS:
+        which = np.flatnonzero(fuzzy & (length >= MIN_CHARS) & (length <= (longest or length.max(initial=0))))
+        if not len(which):
+            continue
+        count = np.diff(texts.bounds)[which]
+        bounds = np.append(0, np.cumsum(count))
+        source = np.repeat(texts.bounds[which] - bounds[:-1], count) + np.arange(bounds[-1])
+        owner, hashes, place = _sampled_runs(texthash.mix(texts.data[source].astype(U) + U(1)), bounds, size, most)
+        owner = which[owner]
+        found.append((owner, hashes, chars[texts.bounds[owner] + place] - chars[texts.bounds[owner]]))
+    owner, hashes, place = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(3))
+    order = np.argsort(owner, kind="stable")
+    offsets = pa.array(np.searchsorted(owner[order], np.arange(len(length) + 1)).astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(hashes[order].view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(place[order].astype(np.int32)))
+
+
+LINES = "doc_id {}, version long, line int, content long, sim long, words string, runs array<long>, places array<int>"
+
+
+def _hashed(rows: list[tuple], doc_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """One row per line; only lines that may be compared by their letters carry them."""
+    doc_ids, versions, numbers, forms, letters = (list(column) for column in zip(*rows))
+    column, fuzzy = pa.array(forms, pa.string()), np.array(letters)
+    for texts in texthash.blocks(column):
+        n = len(texts.bounds) - 1
+        part = slice(texts.first, texts.first + n)
+        words = texthash.words(texts)
+        # The sum of its words' places and hashes tells a line from others.
+        places = texthash.ranks(np.repeat(np.arange(n), np.diff(words.bounds))).astype(U)
+        whole = np.append(np.zeros(1, U), np.cumsum(texthash.mix(words.hashes + places), dtype=U))
+        content = whole[words.bounds[1:]] - whole[words.bounds[:-1]]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(doc_ids[part], doc_type),
+                pa.array(versions[part], pa.int64()),
+                pa.array(numbers[part], pa.int32()),
+                pa.array(content.view(np.int64)),
+                pa.array(simhashes(words).view(np.int64)),
+                column.slice(texts.first, n),
+                *_line_runs(texts, fuzzy[part]),
+            ],
+            [*PLACE, "content", "sim", "words", "runs", "places"],
+        )
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        items = batch.column(0).to_numpy()
-        for texts in texthash.blocks(batch.column(1)):
-            bounds = np.append(0, np.cumsum(texts.data & 0xC0 != 0x80))[texts.bounds]
-            codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32)
-            codes = texthash.mix(codes.astype(U) + U(1))
-            length = np.diff(bounds)
-            for size, most in RUN_LENGTHS:
-                owner, hashes, place = _sampled_runs(codes, bounds, size)
-                if most:
-                    short = length[owner] <= most
-                    owner, hashes, place = owner[short], hashes[short], place[short]
-                columns = [hashes.view(np.int64), items[texts.first + owner], place.astype(np.int32), length[owner].astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "item", "place", "length"])
+        rows, held = [], 0
+        for doc_id, version, text in zip(*batch.columns):
+            doc_id, version = doc_id.as_py(), version.as_py()
+            for line in normalised(text.as_py()):
+                rows.append((doc_id, version, *line))
+                held += len(line[1])
+            if held > texthash.BLOCK:
+                yield from _hashed(rows, batch.column(0).type)
+                rows, held = [], 0
+        if rows:
+            yield from _hashed(rows, batch.column(0).type)
 
 
 def _can_be_alike(one: Column, other: Column) -> Column:
@@ -134,7 +182,7 @@ def _most_edits(one: Column, other: Column) -> Column:
 
 def _blocks(sim: Column) -> Column:
     parts = [F.shiftrightunsigned(sim, first).bitwiseAND(F.lit((1 << width) - 1)) for first, width in BLOCKS]
-    pairs = [F.shiftleft(F.shiftleft(parts[a], 13).bitwiseOR(parts[b]), 4).bitwiseOR(F.lit(n)) for n, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
+    pairs = [F.shiftleft(F.shiftleft(parts[a], 16).bitwiseOR(parts[b]), 4).bitwiseOR(F.lit(n)) for n, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
     return F.array(*pairs)
 
 
@@ -154,18 +202,27 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     Returns `doc_id, n_lines, n_removed, text`.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
-    lines = source.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words")).withColumn("words", normalised(F.col("words")))
-    lines = lines.where(F.col("words") != "")
-    hashed = stored(lines.mapInArrow(_hash_lines, lines.select(*PLACE).schema.simpleString()[7:-1].replace(":", " ") + ", content long, sim long"), "line-hashes")
+    hashed = stored(source.select("doc_id", "version", "text").mapInArrow(_hash_lines, LINES.format(source.schema["doc_id"].dataType.simpleString())), "line-hashes", "zstd")
     order = F.struct(F.col("doc_id").isNull(), *PLACE)
-    distinct = stored(hashed.groupBy("content", "sim").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
-    firsts = distinct.select(F.col("content").alias("item"), "sim", *[F.col(f"first.{x}").alias(f"first_{x}") for x in PLACE])
+    # Equal lines have equal runs, so those of any copy will do.
+    known = hashed.groupBy("content", "sim").agg(
+        F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("runs").alias("runs"), F.first("places").alias("places"), F.first(F.length("words")).alias("length")
+    )
+    distinct = stored(known, "distinct-lines")
+    long_enough = distinct.where(F.size("runs") > 0)
+    # SimHash says little about a line of few words.
+    blocks = long_enough.where(F.col("length") >= MIN_SIM_CHARS).select(F.explode(_blocks(F.col("sim"))).alias("bucket"), F.col("content").alias("item"))
+    runs = long_enough.select(F.col("content").alias("item"), "length", F.explode(F.arrays_zip("runs", "places")).alias("run"))
+    runs = runs.select(F.col("run.runs").alias("bucket"), "item", F.struct(F.col("run.places").alias("place"), "length").alias("about"))
+    buckets = runs.unionByName(blocks.withColumn("about", F.lit(None).cast(runs.schema["about"].dataType)))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select((F.col("bucket") + 0).alias("bucket"))
+    buckets = stored(buckets.join(shared, "bucket"), "line-buckets")
+    # Only lines that meet another one are spelt out.
+    met = buckets.select(F.col("item").alias("content")).distinct().join(distinct.select("content", "first"), "content")
+    met = met.select("content", *[F.col(f"first.{x}").alias(f"first_{x}") for x in PLACE])
     at_first = [F.col(x).eqNullSafe(F.col(f"first_{x}")) for x in PLACE]
-    long_enough = lines.where(F.col("words").rlike(r"^[\p{L}\p{M}]") & (F.length("words") >= MIN_CHARS))
-    texts = stored(long_enough.join(firsts, at_first).select("item", "sim", "words").dropDuplicates(["item"]), "line-texts")
-    hashes = texts.where(F.regexp_count("words", F.lit(" ")) >= MIN_WORDS - 1).select(F.explode(_blocks(F.col("sim"))).alias("bucket"), "item")
-    runs = texts.select("item", "words").mapInArrow(_list_runs, "bucket long, item long, place int, length int")
-    buckets = runs.unionByName(hashes, allowMissingColumns=True).select("bucket", "item", F.struct("place", "length").alias("about"))
+    spelt = hashed.select(*PLACE, "content", "words").join(met, "content").where(at_first[0] & at_first[1] & at_first[2])
+    texts = stored(spelt.select(F.col("content").alias("item"), "words").dropDuplicates(["item"]), "line-texts")
 
     def similar(pairs: DataFrame) -> DataFrame:
         one = texts.select(F.col("item").alias("a"), F.col("words").alias("words_a"))
