@@ -27,7 +27,8 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qs.read_lines_stream(spark, tables_dir, name_glob="queue_log_lines*.parquet")
+    # The pattern matches a table's only file as well as a folder of its files.
+    return qs.read_lines_stream(spark, os.path.join(tables_dir, "queue_log_lines*.parquet"))
 
 
 def queue_samples_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def poll_utilization_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _host_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qs.read_lines_stream(spark, tables_dir, name_glob="host_log_lines*.parquet")
+    return qs.read_lines_stream(spark, os.path.join(tables_dir, "host_log_lines*.parquet"))
 
 
 def host_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.errors import StreamingQueryException
 from slotwise.operators import host_logs, host_reports, queue_logs, queue_reports
 from slotwise.operators import daily as daily_ops
 from slotwise.operators.joins import enrich_with_catalog
-from slotwise.plans import inputs
+from slotwise.plans import inputs, streams
 from slotwise.sources.lines import LINES_SCHEMA
 from slotwise.sources.tables import VersionedTable
 from slotwise.streaming import host_streams, queue_streams
+from tests.fixtures import CATALOG, H_2501, Q_2501
+from tests.helpers import catalog_df, lines_df
 
 CHUNKS = 4
 
@@ -192,3 +194,31 @@ def test_host_down_alerts_stream(spark, tables_root, folder):
         spark, tables_dir, "host_log_lines", lambda s, o, c: host_streams.start_host_down_alerts(s, o, c, ONCE)
     )
     _same(got, host_reports.host_outages(inputs.host_lines(spark, tables_dir), min_polls=2))
+
+
+# Made-up lines: a full queue, and a host that is down at two polls in a row.
+FULL_QUEUE = "\n1735693200 beta 0.9 40 0 0 40 0 0"
+DOWN_HOST = "\n1735690500 n2 linux-x64 - - 64.0G -"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.group_saturation_alerts,
+    ],
+)
+def test_tables_stored_as_folders(spark, scratch, job):
+    """A table kept as a folder of files gives the same rows as one kept as a single file."""
+    tables = {
+        "queue_log_lines": lines_df(spark, {"2501.q": Q_2501 + FULL_QUEUE}),
+        "host_log_lines": lines_df(spark, {"2501.h": H_2501 + DOWN_HOST}),
+        "queue_catalog": catalog_df(spark, CATALOG),
+    }
+    one_file, folder = os.path.join(scratch, "file"), os.path.join(scratch, "folder")
+    os.makedirs(one_file)
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), os.path.join(one_file, f"{name}.parquet"))
+        rows.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    expected = job(spark, one_file)
+    assert expected.count() > 0
+    _same(job(spark, folder), expected)
