@@ -205,6 +205,7 @@ DOWN_HOST = "\n1735690500 n2 linux-x64 - - 64.0G -"
     "job",
     [
         streams.group_saturation_alerts,
+        streams.host_usage_stream,
     ],
 )
 def test_tables_stored_as_folders(spark, scratch, job):
