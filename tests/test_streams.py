@@ -205,6 +205,7 @@ DOWN_HOST = "\n1735690500 n2 linux-x64 - - 64.0G -"
     "job",
     [
         streams.group_saturation_alerts,
+        streams.queue_samples_stream,
         streams.queue_reject_counts_stream,
         streams.poll_utilization_stream,
         streams.queue_daily_usage_stream,
