@@ -13,3 +13,9 @@ def test_arch_slot_share_splits_a_line_once(spark):
     """The carried host reads one exchange twice, so the plan shows the split twice."""
     plan = _plan(host_reports.arch_slot_share(lines_df(spark, {"2501.h": H_2501})))
     assert plan.count("regexp_extract_all(") == 2
+
+
+def test_host_log_quarantine_splits_a_line_once_per_rule(spark):
+    """At white space and at blanks for the kinds, and again where the reason is named."""
+    plan = _plan(host_logs.host_log_quarantine(lines_df(spark, {"2501.h": H_2501})))
+    assert plan.count("regexp_extract_all(") <= 4
