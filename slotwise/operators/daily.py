@@ -68,10 +68,8 @@ def daily_main_capacity(enriched: DataFrame) -> DataFrame:
 def daily_group_usage(enriched: DataFrame) -> DataFrame:
     """Daily usage from catalog-enriched samples, in one aggregation.
 
-    The mean usage, the first main-queue line's capacity and class, and the
-    ratio are computed in a single hash aggregation with map-side partial
-    results, so neither a join of two aggregates nor a skewed group costs
-    an extra shuffle.
+    A stream can keep this up to date, as it holds one aggregation only.
+    Stored samples are faster summed up by `queue_daily_usage`.
     """
     first_main = F.min_by(
         F.struct("cores_total", "class_util"),
@@ -90,9 +88,23 @@ def queue_daily_usage(samples: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per file, date and group: mean used slots, main capacity, util, class.
 
     Samples that match no catalog entry, and entries without a group, are
-    dropped; the left join therefore plans as an inner join.
+    dropped.  Samples are first summed up per queue, by numbers alone, which
+    needs no sorting; only these few rows meet the catalog.
     """
-    return daily_group_usage(enrich_with_catalog(samples, catalog, how="inner"))
+    per_queue = samples.groupBy("src_month", "date", "queue").agg(
+        F.sum("cores_util").alias("_used"),
+        F.count("cores_util").alias("_n"),
+        F.min("line_id").alias("line_id"),
+        F.min_by("cores_total", "line_id").alias("cores_total"),
+    )
+    enriched = enrich_with_catalog(per_queue, catalog, how="inner").where(F.col("queuetotal").isNotNull())
+    first_main = F.min_by(F.struct("cores_total", "class_util"), F.when(_is_main(), _first_main_order()))
+    daily = (
+        enriched.groupBy(*DAILY_KEYS)
+        .agg(F.try_divide(F.sum("_used"), F.sum("_n")).alias("cores_util"), first_main.alias("_m"))
+        .select(*DAILY_KEYS, "cores_util", "_m.cores_total", "_m.class_util")
+    )
+    return with_utilization(daily).select(*DAILY_COLUMNS)
 
 
 def combine_months(*results: DataFrame) -> DataFrame:

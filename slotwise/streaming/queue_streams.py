@@ -101,7 +101,7 @@ def start_daily_usage(
     from the main-queue line with the lowest line id, whatever order the
     lines arrive in, because that choice is part of the aggregation state.
     """
-    daily = daily_ops.queue_daily_usage(queue_logs.queue_samples(lines), catalog)
+    daily = daily_ops.daily_group_usage(enrich_with_catalog(queue_logs.queue_samples(lines), catalog, how="inner"))
     return _start_upsert(daily, out, checkpoint, list(daily_ops.DAILY_KEYS), trigger)
 
 

@@ -19,3 +19,9 @@ def test_host_log_quarantine_splits_a_line_once_per_rule(spark):
     """At white space and at blanks for the kinds, and again where the reason is named."""
     plan = _plan(host_logs.host_log_quarantine(lines_df(spark, {"2501.h": H_2501})))
     assert plan.count("regexp_extract_all(") <= 4
+
+
+def test_daily_usage_sums_up_queues_before_the_catalog(spark):
+    samples = queue_logs.queue_samples(lines_df(spark, {"2501.q": Q_2501}))
+    plan = _plan(daily.queue_daily_usage(samples, catalog_df(spark, CATALOG)))
+    assert "Aggregate" in plan[plan.index("Join") :]
