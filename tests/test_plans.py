@@ -25,3 +25,9 @@ def test_daily_usage_sums_up_queues_before_the_catalog(spark):
     samples = queue_logs.queue_samples(lines_df(spark, {"2501.q": Q_2501}))
     plan = _plan(daily.queue_daily_usage(samples, catalog_df(spark, CATALOG)))
     assert "Aggregate" in plan[plan.index("Join") :]
+
+
+def test_host_usage_shuffles_only_what_it_returns(spark):
+    """Queue names and sizes of a line play no part in its host's used slots."""
+    plan = _plan(host_logs.host_usage(lines_df(spark, {"2501.h": H_2501})))
+    assert "cores_total" not in plan and "AS queue#" not in plan
