@@ -21,6 +21,11 @@ def test_host_log_quarantine_splits_a_line_once_per_rule(spark):
     assert plan.count("regexp_extract_all(") <= 4
 
 
+def test_line_kinds_need_no_split(spark):
+    lines = lines_df(spark, {"2501.h": H_2501})
+    assert "regexp_extract_all(" not in _plan(host_logs.host_log_line_kinds(lines))
+
+
 def test_daily_usage_sums_up_queues_before_the_catalog(spark):
     samples = queue_logs.queue_samples(lines_df(spark, {"2501.q": Q_2501}))
     plan = _plan(daily.queue_daily_usage(samples, catalog_df(spark, CATALOG)))
