@@ -62,6 +62,19 @@ def test_read_log_files_numbers_lines_per_file(spark):
     assert got == [("2501.h", 0, "a\r"), ("2501.h", 1, ""), ("2501.h", 2, "b\rc"), ("2502.h", 0, "a\r"), ("2502.h", 1, "last")]
 
 
+def test_read_log_files_joins_numbered_parts(spark):
+    # Made-up parts of one month beside a month in a single file.
+    folder = tempfile.mkdtemp(prefix="slotwise-logs-")
+    _write(folder, "2501.h.00001", "c\n")
+    _write(folder, "2501.h.00000", "a\nb\n")
+    _write(folder, "2502.h", "d\n")
+    _write(folder, "2501.h.old", "no part\n")
+    expected = [("2501.h", 0, "a"), ("2501.h", 1, "b"), ("2501.h", 2, "c"), ("2502.h", 0, "d")]
+    for months in ((), ("2025-01", "2025-02")):
+        got = read_log_files(spark, folder, "h", *months).select("file_name", "line_id", "line").collect()
+        assert sorted(tuple(r) for r in got) == expected
+
+
 def test_catalog_csv_binds_by_name(spark):
     # A made-up catalog with its columns in another order and an extra column.
     folder = tempfile.mkdtemp(prefix="slotwise-cat-")
