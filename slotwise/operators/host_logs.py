host_usage_stream: read and parse each batch once

Symptom: Each batch of host log lines was read, split and classified twice for one table of totals.
Evidence: On 7.0 million host lines, 16.1 million rows were read. Two stages scanned all lines: one for the totals, the other only to join each host line's file and time text to them. The totals were then cached twice.
Fix: Totals carry the file and time text of their host line, so nothing is joined. The table's upsert uses the rows that the stream has already cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1435 -> 1228 s, shuffle 2.48 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.10 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 5933 -> 4882 s, shuffle 15.09 -> 16.10 GB, spill 0.00 -> 0.00 GB, read 19.68 -> 13.00 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 906 -> 873 MB; with hot keys, at 1 GB of input CPU 1406 -> 1110 s, shuffle 2.48 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.10 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -194,27 +194,37 @@ def host_usage(lines: DataFrame, lines_per_segment: int = DEFAULT_LINES_PER_SEGM
     return host_usage_of_classified(classify_host_lines(lines, "usage"), lines_per_segment)
 
 
-def host_usage_of_classified(classified: DataFrame, lines_per_segment: int = DEFAULT_LINES_PER_SEGMENT) -> DataFrame:
+def host_usage_of_classified(
+    classified: DataFrame, lines_per_segment: int = DEFAULT_LINES_PER_SEGMENT, with_host_line: bool = False
+) -> DataFrame:
     """`host_usage` over lines already classified by the usage rules.
 
     An optional `base_used` column on host rows is added to that host's
     total, so a host whose block continues in later lines can resume from
-    the slots counted so far.
+    the slots counted so far.  With `with_host_line` the host line's
+    `file_name` and `ts_text` are added, and as `host_lines` how often it
+    stands in `classified`.
     """
     if "base_used" not in classified.columns:
         classified = classified.withColumn("base_used", F.lit(0).cast("bigint"))
-    own = ["src_month", "kind", "ts_text", "cores_util", "base_used"]
-    blocks = carry_host(classified, ["ts_text", "timestamp", "hostname", "ncpu"], lines_per_segment, own)
+    own, host_fields, month = ["kind", "ts_text", "cores_util", "base_used"], ["ts_text", "timestamp", "hostname", "ncpu"], F.col("src_month")
+    if with_host_line:
+        # The host's file tells the month, so the lines need not carry it.
+        host_fields, month = [*host_fields, "file_name"], src_month_of(F.col("host.file_name"))
+    else:
+        own = ["src_month", *own]
+    blocks = carry_host(classified, host_fields, lines_per_segment, own)
     counted = F.when(
         (F.col("kind") == "queue") & (F.col("ts_text") == F.col("host.ts_text")),
         F.col("cores_util"),
     ).otherwise(F.lit(0)) + F.when(F.col("kind") == "host", F.coalesce(F.col("base_used"), F.lit(0))).otherwise(
         F.lit(0)
     )
+    host_line = ["h.file_name", "h.ts_text", "host_lines"] if with_host_line else []
     return (
         blocks.where(F.col("host").isNotNull())
-        .groupBy("src_month", F.col("host").alias("h"))
-        .agg(F.sum(counted).alias("total_used"))
+        .groupBy(month.alias("src_month"), F.col("host").alias("h"))
+        .agg(F.sum(counted).alias("total_used"), F.count_if(F.col("kind") == "host").alias("host_lines"))
         .select(
             "src_month",
             F.col("h.line_id").alias("line_id"),
@@ -222,6 +232,7 @@ def host_usage_of_classified(classified: DataFrame, lines_per_segment: int = DEF
             F.col("h.hostname").alias("hostname"),
             F.col("h.ncpu").alias("ncpu"),
             "total_used",
+            *host_line,
         )
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,7 +40,7 @@ def _host_usage_batch(table: VersionedTable, state_dir: str):
         "hostname string, ncpu bigint, total_used bigint"
     )
 
-    upsert = upsert_into(table, ["line_id"])
+    upsert = upsert_into(table, ["line_id"], persist=False)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -61,8 +61,10 @@ def _host_usage_batch(table: VersionedTable, state_dir: str):
             F.col("total_used").alias("base_used"),
         )
         events = classified.withColumn("base_used", F.lit(0).cast("bigint")).unionByName(resumed)
-        hosts = events.where(F.col("kind") == "host").select("file_name", "line_id", "ts_text")
-        usage = host_logs.host_usage_of_classified(events).join(hosts, "line_id").persist()
+        totals = host_logs.host_usage_of_classified(events, with_host_line=True).where(F.col("line_id").isNotNull())
+        # Where host lines share a line id, each total is stored once per such line.
+        copies = F.sum("host_lines").over(Window.partitionBy("line_id"))
+        usage = totals.withColumn("host_lines", copies).withColumn("host_lines", F.explode(F.sequence(F.lit(1), "host_lines"))).drop("host_lines").persist()
         upsert(usage.drop("file_name", "ts_text"), batch_id)
         # The newest host line of each file stays open; max_by combines
         # map-side, so a file with many host lines loads no single task.

@@ -49,17 +49,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def upsert_into(table: VersionedTable, keys: list[str]):
-    """A foreachBatch function replacing the stored rows of the batch's keys."""
+def upsert_into(table: VersionedTable, keys: list[str], persist: bool = True):
+    """A foreachBatch function replacing the stored rows of the batch's keys.
+
+    It reads the batch twice, so it persists it unless the caller has.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.persist()
+        fresh = batch.persist() if persist else batch
         merged, old = fresh, table.read()
         if old is not None:
             match = reduce(lambda a, b: a & b, [old[k].eqNullSafe(fresh[k]) for k in keys])
             merged = old.join(fresh, match, "left_anti").unionByName(fresh.select(*old.columns))
         table.replace(merged)
-        fresh.unpersist()
+        if persist:
+            fresh.unpersist()
 
     return run
 

@@ -187,6 +187,50 @@ def test_host_usage_stream(spark, tables_dir):
     _same(got, host_logs.host_usage(inputs.host_lines(spark, tables_dir)))
 
 
+# Made-up lines: one host line written twice, and two hosts that share a line id.
+SHARED_IDS = [
+    (0, "2501.h", "1735689600 n1 linux-x64 16 3.1 64.0G 8.0G"),
+    (0, "2501.h", "1735689600 n1 linux-x64 16 3.1 64.0G 8.0G"),
+    (1, "2501.h", "1735689600    alpha BIP 0/4/16"),
+    (2, "2501.h", "1735689600 n2 linux-x64 8 3.1 64.0G 8.0G"),
+    (2, "2502.h", "1738368000 n3 linux-x64 4 3.1 64.0G 8.0G"),
+    (3, "2502.h", "1738368000    alpha BIP 0/2/16"),
+    (None, "2502.h", "1738368000 n4 linux-x64 4 3.1 64.0G 8.0G"),
+]
+
+
+def _host_usage_once(spark, folder, rows):
+    """The stored totals of one batch with these rows."""
+    feed = os.path.join(folder, "feed")
+    spark.createDataFrame(rows, "line_id long, file_name string, line string").coalesce(1).write.parquet(feed)
+    out = os.path.join(folder, "out")
+    stream = queue_streams.read_lines_stream(spark, feed)
+    host_streams.start_host_usage(stream, out, os.path.join(folder, "checkpoint"), ONCE).awaitTermination()
+    return VersionedTable(spark, out).read()
+
+
+def test_host_usage_stream_with_shared_line_ids(spark, scratch):
+    got = _host_usage_once(spark, scratch, SHARED_IDS)
+    rows = sorted((r.line_id, r.hostname, r.total_used) for r in got.collect())
+    assert rows == [(0, "n1", 4)] * 2 + [(2, "n2", 0)] * 2 + [(2, "n3", 2)] * 2
+
+
+def test_host_usage_stream_reads_each_line_once(spark, scratch, monkeypatch):
+    read, classify = spark.sparkContext.accumulator(0), host_logs.classify_host_lines
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counting(lines, rules):
+        return classify(lines.mapInArrow(counted, LINES_SCHEMA), rules)
+
+    monkeypatch.setattr(host_logs, "classify_host_lines", counting)
+    assert _host_usage_once(spark, scratch, SHARED_IDS[2:6]).count() == 4
+    assert read.value == 4
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_host_down_alerts_stream(spark, tables_root, folder):
     tables_dir = os.path.join(tables_root, folder)
