host_down_alerts: read the log lines of a batch once

Symptom: Each batch of host log lines was read and split four times.
Evidence: On 7.0 million host lines, 36.1 million rows were read. One stage scanned all lines to store their polls, and three more to find the first new poll of each host and the first day.
Fix: After a batch's polls are stored, all later steps read the stored polls, not the log lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1353 -> 979 s, shuffle 2.13 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.27 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 1884 -> 2957 MB; at 6 GB of input CPU 6073 -> 3538 s, shuffle 13.38 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 20.70 -> 8.16 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 2285 -> 2285 MB; with hot keys, at 1 GB of input CPU 1378 -> 958 s, shuffle 2.13 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.27 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 1884 -> 2957 MB.

@@ -110,8 +110,11 @@ def _down_alerts_batch(table: VersionedTable, polls_dir: str, min_polls: int):
             .agg(F.max(F.col("down").cast("int")).alias("down"))
             .withColumn("day", F.floor(F.col("t") / F.lit(86400)))
         )
-        if publish_table(fresh, os.path.join(polls_dir, f"batch={batch_id}"), partition_by=["day"]) == 0:
+        own_polls = os.path.join(polls_dir, f"batch={batch_id}")
+        if publish_table(fresh, own_polls, partition_by=["day"]) == 0:
             return
+        # From here on the stored polls are read, not the log lines again.
+        fresh = spark.read.parquet(own_polls)
         stored = spark.read.parquet(polls_dir).where(F.col("batch") <= batch_id)
         earliest = fresh.groupBy("hostname").agg(F.min("t").alias("_first_new"))
         first_day = fresh.agg(F.min("day")).first()[0]

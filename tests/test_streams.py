@@ -199,36 +199,57 @@ SHARED_IDS = [
 ]
 
 
-def _host_usage_once(spark, folder, rows):
-    """The stored totals of one batch with these rows."""
+def _stored_once(spark, folder, rows, start):
+    """The table that a host stream stores after one batch with these rows."""
     feed = os.path.join(folder, "feed")
     spark.createDataFrame(rows, "line_id long, file_name string, line string").coalesce(1).write.parquet(feed)
     out = os.path.join(folder, "out")
-    stream = queue_streams.read_lines_stream(spark, feed)
-    host_streams.start_host_usage(stream, out, os.path.join(folder, "checkpoint"), ONCE).awaitTermination()
+    start(queue_streams.read_lines_stream(spark, feed), out, os.path.join(folder, "checkpoint"), ONCE).awaitTermination()
     return VersionedTable(spark, out).read()
 
 
+def _count_reads(spark, monkeypatch, module, name):
+    """Counts the lines that the module's function `name` is given, each time they are read."""
+    read, parse = spark.sparkContext.accumulator(0), getattr(module, name)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(module, name, lambda lines, *rules: parse(lines.mapInArrow(counted, LINES_SCHEMA), *rules))
+    return read
+
+
 def test_host_usage_stream_with_shared_line_ids(spark, scratch):
-    got = _host_usage_once(spark, scratch, SHARED_IDS)
+    got = _stored_once(spark, scratch, SHARED_IDS, host_streams.start_host_usage)
     rows = sorted((r.line_id, r.hostname, r.total_used) for r in got.collect())
     assert rows == [(0, "n1", 4)] * 2 + [(2, "n2", 0)] * 2 + [(2, "n3", 2)] * 2
 
 
 def test_host_usage_stream_reads_each_line_once(spark, scratch, monkeypatch):
-    read, classify = spark.sparkContext.accumulator(0), host_logs.classify_host_lines
+    read = _count_reads(spark, monkeypatch, host_logs, "classify_host_lines")
+    assert _stored_once(spark, scratch, SHARED_IDS[2:6], host_streams.start_host_usage).count() == 4
+    assert read.value == 4
 
-    def counted(batches):
-        for batch in batches:
-            read.add(batch.num_rows)
-            yield batch
 
-    def counting(lines, rules):
-        return classify(lines.mapInArrow(counted, LINES_SCHEMA), rules)
+# Made-up lines: a host that is down at two polls, the first of them written twice, and one that is up in between.
+DOWN_TWICE = [
+    (0, "2501.h", "1735689600 n1 linux-x64 - - 64.0G -"),
+    (0, "2501.h", "1735689600 n1 linux-x64 - - 64.0G -"),
+    (1, "2501.h", "1735689900 n1 linux-x64 - - 64.0G -"),
+    (2, "2501.h", "1735689600 n2 linux-x64 - - 64.0G -"),
+    (3, "2501.h", "1735689900 n2 linux-x64 8 3.1 64.0G 8.0G"),
+    (4, "2501.h", "1735690200 n2 linux-x64 - - 64.0G -"),
+    (5, "2501.h", ""),
+]
+
 
-    monkeypatch.setattr(host_logs, "classify_host_lines", counting)
-    assert _host_usage_once(spark, scratch, SHARED_IDS[2:6]).count() == 4
-    assert read.value == 4
+def test_host_down_alerts_read_each_line_once(spark, scratch, monkeypatch):
+    read = _count_reads(spark, monkeypatch, host_reports, "host_polls")
+    got = _stored_once(spark, scratch, DOWN_TWICE, host_streams.start_host_down_alerts)
+    assert [tuple(r) for r in got.collect()] == [("n1", 1735689600, 1735689900, 2, None)]
+    assert read.value == len(DOWN_TWICE)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
